@@ -64,7 +64,7 @@ def load_audit(exams: DataFrame, late_seconds: int = 30 * 24 * 3600) -> DataFram
     null_cells = sum(
         (F.when(missing_expr(exams, c), 1).otherwise(0) for c in value_cols), F.lit(0)
     )
-    late = (F.unix_micros("loaded_at") - F.unix_micros("exam_time")) > F.lit(late_seconds) * 1_000_000
+    late = (F.unix_micros("loaded_at") - F.unix_micros("exam_time")) > F.lit(late_seconds * 1_000_000).cast("bigint")
     per_load = exams.groupBy("site", "exam_id", "loaded_at").agg(
         F.count(F.lit(1)).alias("n"),
         F.count_if(late).alias("late"),
