@@ -28,6 +28,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -270,6 +271,19 @@ def _features_matrix(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     return np.column_stack([np.asarray(c, dtype=np.float64) for c in cols]) if cols else np.zeros((batch.num_rows, 0))
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Round-robin the rows over at least one partition per core before a
+    compute-bound Python stage.
+
+    Adaptive execution sizes partitions by bytes, which packs a narrow table
+    into very few tasks; attribution costs far more per row than it reads, so
+    the work is spread by partition count instead. A numbered repartition is
+    never coalesced.
+    """
+    parts = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
+    return df.repartition(parts)
+
+
 def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
             feature_cols: Sequence[str] | None = None) -> DataFrame:
     """Per row: ``base``, ``margin`` (output before the link), and in training
@@ -282,7 +296,9 @@ def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
     spark = df.sparkSession
     feature_cols = list(feature_cols or ens.features)
     paths = leaf_paths(ens)
-    shared = spark.sparkContext.broadcast((ens, paths))
+    # Broadcast variables use plain pickle, which stores classes by module name;
+    # cloudpickle stores this package's classes by value, so workers need no install.
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps((ens, paths)))
     n_features = len(ens.features)
     out_schema = T.StructType([
         T.StructField(id_col, T.LongType()),
@@ -293,7 +309,7 @@ def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, lp = shared.value
+        model, lp = cloudpickle.loads(shared.value)
         for batch in batches:
             x = _features_matrix(batch, feature_cols)
             phi = shap_values(lp, x, n_features)
@@ -311,7 +327,7 @@ def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
                                   ("vals", pa.list_(pa.float64())), ("phi", pa.list_(pa.float64()))]),
             )
 
-    return df.select(id_col, *feature_cols).mapInArrow(run, out_schema)
+    return _spread(df.select(id_col, *feature_cols)).mapInArrow(run, out_schema)
 
 
 def score_arrow(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
@@ -319,11 +335,11 @@ def score_arrow(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
     """Class-1 probability per row for models too large for one expression."""
     spark = df.sparkSession
     feature_cols = list(feature_cols or ens.features)
-    shared = spark.sparkContext.broadcast(ens)
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(ens))
     schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = shared.value
+        model = cloudpickle.loads(shared.value)
         for batch in batches:
             x = _features_matrix(batch, feature_cols)
             yield pa.RecordBatch.from_arrays(
@@ -331,7 +347,7 @@ def score_arrow(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
                 names=[id_col, "score"],
             )
 
-    return df.select(id_col, *feature_cols).mapInArrow(run, schema)
+    return _spread(df.select(id_col, *feature_cols)).mapInArrow(run, schema)
 
 
 def long_attributions(explained: DataFrame, features: Sequence[str], id_col: str = "row_id") -> DataFrame:
