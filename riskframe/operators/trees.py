@@ -256,7 +256,18 @@ def margins(ens: TreeEnsemble, x: np.ndarray) -> np.ndarray:
             nxt = np.where(go_left, ens.left[cur], ens.right[cur])
             cur = np.where(inner, lookup[np.where(inner, nxt, 0)], cur)
         total += ens.value[cur]
-    return ens.offset + total * ens.leaf_scale
+    # Same order of additions and the same single division as the scoring
+    # expression, so both give bit-identical outputs.
+    if ens.kind == "forest":
+        return total / float(ens.n_trees)
+    return ens.offset + total
+
+
+def output_column(ens: TreeEnsemble, margin: Column) -> Column:
+    """Class-1 probability from a margin column, with Spark's own ``exp``."""
+    if ens.kind == "forest":
+        return margin
+    return F.lit(1.0) / (F.lit(1.0) + F.exp(-margin))
 
 
 def probability(ens: TreeEnsemble, x: np.ndarray) -> np.ndarray:
@@ -285,13 +296,14 @@ def _spread(df: DataFrame) -> DataFrame:
 
 
 def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
-            feature_cols: Sequence[str] | None = None) -> DataFrame:
+            feature_cols: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Per row: ``base``, ``margin`` (output before the link), and in training
     order the feature values ``vals`` and attributions ``phi`` (arrays).
 
     Runs in ``mapInArrow``: each Arrow batch becomes one numpy matrix and the
     leaf paths come from a broadcast variable. The values travel with the
-    attributions, so no join back to the rows is needed.
+    attributions, and ``carry`` columns pass through unchanged, so no join back
+    to the rows is needed.
     """
     spark = df.sparkSession
     feature_cols = list(feature_cols or ens.features)
@@ -300,12 +312,14 @@ def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
     # cloudpickle stores this package's classes by value, so workers need no install.
     shared = spark.sparkContext.broadcast(cloudpickle.dumps((ens, paths)))
     n_features = len(ens.features)
+    carry = [c for c in carry if c not in (id_col, *feature_cols)]
     out_schema = T.StructType([
         T.StructField(id_col, T.LongType()),
         T.StructField("base", T.DoubleType()),
         T.StructField("margin", T.DoubleType()),
         T.StructField("vals", T.ArrayType(T.DoubleType())),
         T.StructField("phi", T.ArrayType(T.DoubleType())),
+        *[df.schema[c] for c in carry],
     ])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -315,6 +329,7 @@ def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
             phi = shap_values(lp, x, n_features)
             m = margins(model, x)
             offsets = pa.array(np.arange(0, (x.shape[0] + 1) * n_features, n_features, dtype=np.int32))
+            passed = [batch.column(batch.schema.get_field_index(c)) for c in carry]
             yield pa.RecordBatch.from_arrays(
                 [
                     batch.column(batch.schema.get_field_index(id_col)).cast(pa.int64()),
@@ -322,12 +337,12 @@ def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
                     pa.array(m),
                     pa.ListArray.from_arrays(offsets, pa.array(x.reshape(-1), from_pandas=True)),
                     pa.ListArray.from_arrays(offsets, pa.array(phi.reshape(-1))),
+                    *passed,
                 ],
-                schema=pa.schema([(id_col, pa.int64()), ("base", pa.float64()), ("margin", pa.float64()),
-                                  ("vals", pa.list_(pa.float64())), ("phi", pa.list_(pa.float64()))]),
+                names=[id_col, "base", "margin", "vals", "phi", *carry],
             )
 
-    return _spread(df.select(id_col, *feature_cols)).mapInArrow(run, out_schema)
+    return _spread(df.select(id_col, *feature_cols, *carry)).mapInArrow(run, out_schema)
 
 
 def score_arrow(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
