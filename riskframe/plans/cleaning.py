@@ -206,3 +206,39 @@ def eda_report(spark: SparkSession, data_dir: str) -> DataFrame:
     rates = section(P.group_rate(clean, "cp"), "cp_rate", F.col("cp").cast("bigint").cast("string"), F.col("rate"))
     out = shape.unionByName(missing_raw).unionByName(missing_clean).unionByName(dup).unionByName(classes).unionByName(corr).unionByName(rates)
     return write_table(out, f"{new_run_dir(spark, 'eda_report')}/profile")
+
+
+# Reference SQL (DuckDB dialect, tables as views by name) stating what the
+# cleaning jobs return; the tests compare the Spark jobs with it.
+_FEATURE_LIST = ", ".join(S.FEATURES)
+_NAN_TO_NULL = ", ".join(f"CASE WHEN isnan({f}) THEN NULL ELSE {f} END AS {f}" for f in S.FEATURES)
+_FILLED = ", ".join(f"coalesce({f}, (SELECT median({f}) FROM collapsed)) AS {f}" for f in S.FEATURES)
+
+CLEANED_ROWS_SQL = f"""
+WITH cur AS (
+    SELECT * FROM exams QUALIFY row_number() OVER (PARTITION BY exam_id ORDER BY loaded_at DESC) = 1
+), lab AS (
+    SELECT exam_id, site, {_NAN_TO_NULL}, CASE WHEN target > 0 THEN 1 ELSE 0 END AS label FROM cur
+), collapsed AS (
+    SELECT min(exam_id) AS row_id, arg_min(site, exam_id) AS site, {_FEATURE_LIST}, label
+    FROM lab GROUP BY {_FEATURE_LIST}, label
+)
+SELECT row_id, site, {_FILLED}, label FROM collapsed
+"""
+
+DISEASE_RATE_BY_CHEST_PAIN_SQL = f"""
+WITH clean AS ({CLEANED_ROWS_SQL})
+SELECT cp, count(*) AS rows, sum(label) AS positives, avg(label) AS rate
+FROM clean WHERE cp IS NOT NULL GROUP BY cp ORDER BY cp
+"""
+
+DISEASE_RATE_BY_SITE_SQL = f"""
+WITH clean AS ({CLEANED_ROWS_SQL})
+SELECT site, count(*) AS rows, sum(label) AS positives, avg(label) AS rate
+FROM clean WHERE site IS NOT NULL GROUP BY site
+"""
+
+CLASS_COUNTS_SQL = f"""
+WITH clean AS ({CLEANED_ROWS_SQL})
+SELECT label, count(*) AS rows FROM clean GROUP BY label ORDER BY label
+"""

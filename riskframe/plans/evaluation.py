@@ -114,3 +114,51 @@ def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
 def format_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_risk_scores(spark, data_dir)
     return s.select("score_id", F.round("score", 3).alias("score_3"), percent_text(F.col("score")).alias("risk_text"))
+
+
+# Reference SQL (DuckDB dialect) for the metrics of stored scores; boosted
+# models count a score of exactly 0.5 as class 1, the others as class 0.
+LABELLED_SCORES_SQL = """
+SELECT model_name, score, label,
+       CASE WHEN starts_with(model_name, 'boost') THEN (score >= 0.5)::INT ELSE (score > 0.5)::INT END AS predicted
+FROM risk_scores WHERE score IS NOT NULL AND label IS NOT NULL
+"""
+
+CONFUSION_MATRIX_SQL = f"""
+WITH s AS ({LABELLED_SCORES_SQL}),
+models AS (SELECT DISTINCT model_name FROM s),
+cells AS (SELECT * FROM (VALUES (0, 0), (0, 1), (1, 0), (1, 1)) t(label, predicted))
+SELECT m.model_name, c.label, c.predicted, count(s.model_name) AS rows
+FROM models m CROSS JOIN cells c
+LEFT JOIN s ON s.model_name = m.model_name AND s.label = c.label AND s.predicted = c.predicted
+GROUP BY ALL
+"""
+
+ACCURACY_SQL = f"""
+WITH s AS ({LABELLED_SCORES_SQL})
+SELECT model_name, avg((label = predicted)::INT) AS accuracy FROM s GROUP BY model_name
+"""
+
+PRECISION_SQL = f"""
+WITH s AS ({LABELLED_SCORES_SQL})
+SELECT model_name, coalesce(sum(label * predicted) / nullif(sum(predicted), 0), 0.0) AS precision
+FROM s GROUP BY model_name
+"""
+
+RECALL_SQL = f"""
+WITH s AS ({LABELLED_SCORES_SQL})
+SELECT model_name, coalesce(sum(label * predicted) / nullif(sum(label), 0), 0.0) AS recall
+FROM s GROUP BY model_name
+"""
+
+ROC_AUC_SQL = f"""
+WITH s AS ({LABELLED_SCORES_SQL}),
+c AS (SELECT model_name, score, sum(label) AS pos, sum(1 - label) AS neg FROM s GROUP BY model_name, score),
+r AS (
+    SELECT *, coalesce(sum(neg) OVER (PARTITION BY model_name ORDER BY score
+                                      ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING), 0) AS neg_below
+    FROM c
+)
+SELECT model_name, sum(pos * (neg_below + neg / 2.0)) / nullif(sum(pos) * sum(neg), 0) AS auc
+FROM r GROUP BY model_name
+"""

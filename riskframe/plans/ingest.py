@@ -43,3 +43,30 @@ def ingest_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def exam_line_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of latest deliveries that fail to parse, with the first reason."""
     return X.rejected_rows(X.parse_lines(X.latest_deliveries(read_exam_lines(spark, data_dir))))
+
+
+# Reference SQL (DuckDB dialect) for the quarantine: lines of each file's latest
+# delivery that fail to parse, with the first reason that applies.
+EXAM_LINE_REJECTS_SQL = r"""
+WITH kept AS (
+    SELECT * FROM exam_lines
+    QUALIFY received_at = max(received_at) OVER (PARTITION BY file_name)
+), split AS (
+    SELECT *, regexp_replace(text, '\r$', '') AS stripped,
+           list_transform(string_split(regexp_replace(text, '\r$', ''), ','), lambda f: trim(f, ' ')) AS fields
+    FROM kept
+), judged AS (
+    SELECT *,
+           len(fields) = 14
+           AND len(list_filter(fields[1:13], lambda f: NOT (f IN ('?', 'NA', '') OR regexp_full_match(f, '-?[0-9]+(\.[0-9]+)?')))) = 0
+           AND (fields[14] IN ('?', 'NA', '') OR regexp_full_match(fields[14], '[0-9]+')) AS ok
+    FROM split
+)
+SELECT line_id AS row_id, file_name, line_no,
+       CASE WHEN trim(stripped, ' ') = '' THEN 'empty'
+            WHEN len(fields) <> 14 THEN 'field_count'
+            WHEN lower(fields[1]) = 'age' THEN 'header'
+            ELSE 'bad_token' END AS reason,
+       text
+FROM judged WHERE NOT ok
+"""

@@ -288,3 +288,44 @@ def explain_rows(spark: SparkSession, data_dir: str, every: int = 1000) -> DataF
     chosen = rows.select("row_id").where(F.col("row_id") % every == 0)
     return explain_chosen(rows, chosen, stored(spark, data_dir, BOOSTED))
 
+
+
+# Reference SQL (DuckDB dialect) for the request table and its checks.
+_FIRST_COPY_FIELDS = ", ".join(f"r.{f}::DOUBLE AS {f}" for f in S.FEATURES)
+REQUEST_TABLE_SQL = f"""
+SELECT r.request_id, r.requested_at, r.received_at, r.site, r.model_name, {_FIRST_COPY_FIELDS}
+FROM score_requests r
+QUALIFY row_number() OVER (PARTITION BY r.request_id ORDER BY r.received_at) = 1
+"""
+
+
+def _rule_sql(f: str) -> str:
+    rule = S.FORM_RULES[f]
+    if isinstance(rule, tuple):
+        return f"CASE WHEN {f} IS NOT NULL AND NOT ({f} BETWEEN {float(rule[0])} AND {float(rule[1])}) THEN '{f}' END"
+    codes = ", ".join(str(float(v)) for v in sorted(rule))
+    return f"CASE WHEN {f} IS NOT NULL AND {f} NOT IN ({codes}) THEN '{f}' END"
+
+
+_VIOLATIONS_SQL = "list_filter([" + ", ".join(_rule_sql(f) for f in S.FEATURES) + "], lambda x: x IS NOT NULL)"
+VALIDATE_REQUESTS_SQL = f"""
+SELECT request_id, {_VIOLATIONS_SQL} AS violations, len({_VIOLATIONS_SQL}) = 0 AS valid
+FROM ({REQUEST_TABLE_SQL})
+"""
+
+_DEFAULTED = ", ".join(f"coalesce({f}, {float(S.FORM_DEFAULTS[f])}) AS {f}" for f in S.FEATURES)
+FILL_REQUEST_DEFAULTS_SQL = f"""
+SELECT request_id, upper(trim(site)) AS site, coalesce(model_name, '{S.DEFAULT_MODEL}') AS model_name, {_DEFAULTED}
+FROM ({REQUEST_TABLE_SQL})
+"""
+
+
+def _words_sql(f: str) -> str:
+    cases = " ".join(f"WHEN {float(code)} THEN '{word}'" for code, word in sorted(S.CODEBOOK[f].items()))
+    return f"CASE {f} {cases} END AS {f}_text"
+
+
+DECODE_LABELS_SQL = f"""
+SELECT request_id, {", ".join(_words_sql(f) for f in S.CODEBOOK)}
+FROM ({FILL_REQUEST_DEFAULTS_SQL})
+"""
