@@ -17,6 +17,7 @@ from pyspark.sql import types as T
 
 from riskframe.functions.columns import nan_to_null, ratio_or_null
 from riskframe.operators.versions import missing_expr
+from riskframe.session import spread_for_compute
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -116,22 +117,66 @@ def group_rate(df: DataFrame, key: str, label: str = "label") -> DataFrame:
     )
 
 
+_MOMENTS = T.StructType([
+    T.StructField("pair", T.IntegerType()), T.StructField("n", T.DoubleType()),
+    T.StructField("sx", T.DoubleType()), T.StructField("sy", T.DoubleType()),
+    T.StructField("sxx", T.DoubleType()), T.StructField("syy", T.DoubleType()),
+    T.StructField("sxy", T.DoubleType()),
+])
+
+
 def _pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
-    """Per column pair: pairwise-complete co-moments, aggregated in long form."""
-    structs = F.array(
-        *[
-            F.struct(
-                F.lit(a).alias("col_a"), F.lit(b).alias("col_b"),
-                F.col(a).cast("double").alias("x"), F.col(b).cast("double").alias("y"),
+    """Per column pair: pairwise-complete co-moments sxx, syy, sxy.
+
+    Values are shifted by their column mean first (one cheap pass), so plain
+    sums of squares and products stay well conditioned. Each Arrow batch is
+    reduced inside its task to one row of partial sums per pair with matrix
+    products over the presence mask (numpy), and one aggregation by pair adds
+    the partial sums; only pairs x batches rows are shuffled.
+    """
+    import numpy as np
+    import pyarrow as pa
+
+    cols = sorted({c for pair in pairs for c in pair})
+    index = {c: i for i, c in enumerate(cols)}
+    means = df.agg(*[F.avg(F.col(c).cast("double")).alias(c) for c in cols]).first()
+    shifted = [
+        (F.col(c).cast("double") - F.lit(means[c] if means[c] is not None else 0.0)).alias(c) for c in cols
+    ]
+    ia = np.array([index[a] for a, _ in pairs])
+    ib = np.array([index[b] for _, b in pairs])
+
+    def partial(batches):
+        for batch in batches:
+            x = np.column_stack([
+                batch.column(i).to_numpy(zero_copy_only=False).astype(np.float64) for i in range(len(cols))
+            ]) if batch.num_rows else np.zeros((0, len(cols)))
+            mask = ~np.isnan(x)
+            m = mask.astype(np.float64)
+            xc = np.where(mask, x, 0.0)
+            n = m.T @ m
+            s = xc.T @ m          # s[i, j]: sum of column i over rows where i and j are present
+            q = (xc * xc).T @ m
+            p = xc.T @ xc
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.arange(len(pairs), dtype=np.int32)), pa.array(n[ia, ib]),
+                 pa.array(s[ia, ib]), pa.array(s[ib, ia]), pa.array(q[ia, ib]), pa.array(q[ib, ia]),
+                 pa.array(p[ia, ib])],
+                names=[f.name for f in _MOMENTS.fields],
             )
-            for a, b in pairs
-        ]
+
+    sums = (
+        spread_for_compute(df.select(*shifted)).mapInArrow(partial, _MOMENTS)
+        .groupBy("pair").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     )
-    long = df.select(F.inline(structs))
-    return long.groupBy("col_a", "col_b").agg(
-        F.regr_sxx("y", "x").alias("sxx"),
-        F.regr_syy("y", "x").alias("syy"),
-        F.regr_sxy("y", "x").alias("sxy"),
+    names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
+    name = F.element_at(names, F.col("pair") + 1)
+    n = F.when(F.col("n") > 0, F.col("n"))
+    return sums.select(
+        name["a"].alias("col_a"), name["b"].alias("col_b"),
+        (F.col("sxx") - F.col("sx") * F.col("sx") / n).alias("sxx"),
+        (F.col("syy") - F.col("sy") * F.col("sy") / n).alias("syy"),
+        (F.col("sxy") - F.col("sx") * F.col("sy") / n).alias("sxy"),
     )
 
 
@@ -169,7 +214,7 @@ def pair_distribution(df: DataFrame, cols: Sequence[str], label: str = "label",
         raw = F.floor(F.lit(float(bins)) * (F.col(c) - F.lit(lo)) / F.lit(hi - lo)) + 1
         return F.least(F.lit(bins).cast("long"), raw).cast("int")
 
-    binned = df.select(label, *[F.when(F.col(c).isNotNull(), bin_of(c)).alias(c) for c in cols])
+    binned = spread_for_compute(df).select(label, *[F.when(F.col(c).isNotNull(), bin_of(c)).alias(c) for c in cols])
     pairs = list(itertools.combinations(cols, 2))
     long = binned.select(
         label,

@@ -33,6 +33,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskframe.session import spread_for_compute
+
 MAX_NODES = 5_000_000
 QUAD_POINTS = 16
 
@@ -282,19 +284,6 @@ def _features_matrix(batch: pa.RecordBatch, names: Sequence[str]) -> np.ndarray:
     return np.column_stack([np.asarray(c, dtype=np.float64) for c in cols]) if cols else np.zeros((batch.num_rows, 0))
 
 
-def _spread(df: DataFrame) -> DataFrame:
-    """Round-robin the rows over at least one partition per core before a
-    compute-bound Python stage.
-
-    Adaptive execution sizes partitions by bytes, which packs a narrow table
-    into very few tasks; attribution costs far more per row than it reads, so
-    the work is spread by partition count instead. A numbered repartition is
-    never coalesced.
-    """
-    parts = max(df.sparkSession.sparkContext.defaultParallelism, df.rdd.getNumPartitions())
-    return df.repartition(parts)
-
-
 def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
             feature_cols: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
     """Per row: ``base``, ``margin`` (output before the link), and in training
@@ -342,7 +331,7 @@ def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
                 names=[id_col, "base", "margin", "vals", "phi", *carry],
             )
 
-    return _spread(df.select(id_col, *feature_cols, *carry)).mapInArrow(run, out_schema)
+    return spread_for_compute(df.select(id_col, *feature_cols, *carry)).mapInArrow(run, out_schema)
 
 
 def score_arrow(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
@@ -362,7 +351,7 @@ def score_arrow(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
                 names=[id_col, "score"],
             )
 
-    return _spread(df.select(id_col, *feature_cols)).mapInArrow(run, schema)
+    return spread_for_compute(df.select(id_col, *feature_cols)).mapInArrow(run, schema)
 
 
 def long_attributions(explained: DataFrame, features: Sequence[str], id_col: str = "row_id") -> DataFrame:
