@@ -51,3 +51,18 @@ def short_decimal(value: Column) -> Column:
     return F.when(
         F.isnan(value) | F.lower(text).contains("e") | text.contains("."), text
     ).otherwise(F.concat(text, F.lit(".0")))
+
+
+_DAY_MICROS = 86_400_000_000
+
+
+def utc_month_start(ts: Column) -> Column:
+    """First instant of the UTC calendar month of ``ts``, whatever the session time zone.
+
+    The instant is turned into its UTC day number, truncated to the month as a
+    date, and turned back into an instant, all without time-zone conversion.
+    """
+    epoch = F.lit("1970-01-01").cast("date")
+    day = F.date_add(epoch, F.floor(F.unix_micros(ts) / F.lit(_DAY_MICROS)).cast("int"))
+    first = F.trunc(day, "month")
+    return F.timestamp_micros(F.datediff(first, epoch).cast("bigint") * F.lit(_DAY_MICROS))

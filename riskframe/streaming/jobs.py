@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe import schema as S
-from riskframe.functions.columns import predicted_class, ratio
+from riskframe.functions.columns import predicted_class, ratio, utc_month_start
 from riskframe.operators import trees as TR
 from riskframe.operators.versions import current_versions
 from riskframe.plans.serving import first_copies, score_requests
@@ -158,7 +158,7 @@ def run_model_metrics(spark: SparkSession, data_dir: str, out_dir: str,
     usable = scores.where(F.col("score").isNotNull() & F.col("label").isNotNull())
     pred = predicted_class(F.col("score"), F.col("model_name"))
     y = F.col("label")
-    counts = usable.groupBy("model_name", F.date_trunc("month", "scored_at").alias("month")).agg(
+    counts = usable.groupBy("model_name", utc_month_start(F.col("scored_at")).alias("month")).agg(
         F.count_if((y == 1) & (pred == 1)).alias("tp"),
         F.count_if((y == 0) & (pred == 1)).alias("fp"),
         F.count_if((y == 1) & (pred == 0)).alias("fn"),
