@@ -17,8 +17,9 @@ f_T(S) is v * prod_j (o_j if j in S else z_j) over the distinct features j on
 its path, where z_j is the product of child-to-parent cover ratios at splits on
 j and o_j is 1 when the row meets every split on j. The Shapley value of such a
 product is (o_i - z_i) * integral_0^1 prod_{j != i} (z_j + t (o_j - z_j)) dt, a
-polynomial in t of degree below 30, integrated exactly by Gauss-Legendre
-quadrature with 16 points (Lundberg et al., 2020, in closed form per leaf).
+polynomial in t of degree below the number of distinct path features k,
+integrated exactly by Gauss-Legendre quadrature with ceil(k / 2) points
+(Lundberg et al., 2020, in closed form per leaf).
 """
 
 from __future__ import annotations
@@ -208,7 +209,9 @@ def shap_values(paths: LeafPaths, x: np.ndarray, n_features: int,
     phi = np.zeros((n, n_features))
     if n == 0 or n_leaves == 0:
         return phi
-    ts, ws = _quadrature()
+    # The integrand is a polynomial of degree below k (one factor per other slot);
+    # Gauss-Legendre with ceil(k / 2) points integrates it exactly.
+    ts, ws = _quadrature(max(1, (k + 1) // 2))
     chunk = max(1, max_cells // max(1, n * k))
     for lo in range(0, n_leaves, chunk):
         hi = min(n_leaves, lo + chunk)
