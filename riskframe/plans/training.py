@@ -217,3 +217,44 @@ def score_booster(ens: TR.TreeEnsemble, df: DataFrame, name: str) -> DataFrame:
     return df.select(
         "row_id", F.lit(name).alias("model_name"), score.alias("score"), F.col(S.LABEL).alias("label"),
     ).withColumn("predicted", predicted_class(F.col("score"), F.lit(name)))
+
+
+# Reference SQL (DuckDB dialect) for the boosting stump over the cleaned rows:
+# every midpoint between consecutive distinct values of every feature, best
+# gain first, ties to the earlier feature and then the smaller threshold.
+def _stump_sql() -> str:
+    from riskframe.plans.cleaning import CLEANED_ROWS_SQL
+
+    unions = " UNION ALL ".join(
+        f"SELECT {i + 1} AS position, '{f}' AS feature, {f}::DOUBLE AS x, 0.5 - label AS g FROM clean"
+        for i, f in enumerate(S.FEATURES)
+    )
+    return f"""
+WITH clean AS ({CLEANED_ROWS_SQL}),
+tot AS (SELECT sum(0.5 - label) AS G, count(*) AS N FROM clean),
+long AS ({unions}),
+per_value AS (SELECT position, feature, x, sum(g) AS g, count(*) AS n FROM long WHERE x IS NOT NULL GROUP BY ALL),
+cum AS (
+    SELECT position, feature, x,
+           sum(g) OVER (PARTITION BY feature ORDER BY x) AS GL,
+           sum(n) OVER (PARTITION BY feature ORDER BY x) AS NL,
+           lead(x) OVER (PARTITION BY feature ORDER BY x) AS x_next
+    FROM per_value
+),
+cand AS (
+    SELECT position, feature, (x + x_next) / 2 AS threshold, GL, NL, G - GL AS GR, N - NL AS NR, G, N
+    FROM cum, tot WHERE x_next IS NOT NULL
+),
+scored AS (
+    SELECT *, GL * GL / (0.25 * NL + 1) + GR * GR / (0.25 * NR + 1) - G * G / (0.25 * N + 1) AS gain FROM cand
+),
+best AS (SELECT * FROM scored WHERE gain > 0 ORDER BY gain DESC, position, threshold LIMIT 1)
+SELECT feature, threshold, gain, -GL / (0.25 * NL + 1) AS left_value, -GR / (0.25 * NR + 1) AS right_value,
+       NL::BIGINT AS left_rows, NR::BIGINT AS right_rows FROM best
+UNION ALL
+SELECT NULL, NULL, 0.0, -G / (0.25 * N + 1), NULL, N::BIGINT, 0::BIGINT FROM tot
+WHERE NOT EXISTS (SELECT 1 FROM best)
+"""
+
+
+BOOSTING_STUMP_SQL = _stump_sql()

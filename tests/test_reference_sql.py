@@ -7,7 +7,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from riskframe.plans import cleaning, evaluation, ingest, serving
+from riskframe.plans import cleaning, evaluation, ingest, serving, training
 
 TABLES = ["exams", "exam_lines", "score_requests", "risk_scores"]
 
@@ -25,6 +25,7 @@ CASES = [
     ("fill_request_defaults", serving.fill_request_defaults, serving.FILL_REQUEST_DEFAULTS_SQL, ["request_id"]),
     ("decode_labels", serving.decode_labels, serving.DECODE_LABELS_SQL, ["request_id"]),
     ("exam_line_rejects", ingest.exam_line_rejects, ingest.EXAM_LINE_REJECTS_SQL, ["row_id"]),
+    ("boosting_stump", training.boosting_stump, training.BOOSTING_STUMP_SQL, ["gain"]),
 ]
 
 
