@@ -70,3 +70,25 @@ SELECT line_id AS row_id, file_name, line_no,
        text
 FROM judged WHERE NOT ok
 """
+
+_PARSED_VALUES = ",\n       ".join(
+    f"CASE WHEN ok AND fields[{i + 1}] NOT IN ('?', 'NA', '') THEN fields[{i + 1}]::{'INTEGER' if c == 'target' else 'DOUBLE'} END AS {c}"
+    for i, c in enumerate(X.TYPED_COLUMNS)
+)
+
+# Reference SQL (DuckDB dialect) for the parse of every raw line.
+PARSE_EXAM_LINES_SQL = r"""
+WITH split AS (
+    SELECT *, list_transform(string_split(regexp_replace(text, '\r$', ''), ','), lambda f: trim(f, ' ')) AS fields
+    FROM exam_lines
+), judged AS (
+    SELECT *,
+           len(fields) = 14
+           AND len(list_filter(fields[1:13], lambda f: NOT (f IN ('?', 'NA', '') OR regexp_full_match(f, '-?[0-9]+(\.[0-9]+)?')))) = 0
+           AND (fields[14] IN ('?', 'NA', '') OR regexp_full_match(fields[14], '[0-9]+')) AS ok
+    FROM split
+)
+SELECT line_id AS row_id, file_name, line_no, ok,
+       """ + _PARSED_VALUES + """
+FROM judged
+"""

@@ -25,6 +25,7 @@ CASES = [
     ("fill_request_defaults", serving.fill_request_defaults, serving.FILL_REQUEST_DEFAULTS_SQL, ["request_id"]),
     ("decode_labels", serving.decode_labels, serving.DECODE_LABELS_SQL, ["request_id"]),
     ("exam_line_rejects", ingest.exam_line_rejects, ingest.EXAM_LINE_REJECTS_SQL, ["row_id"]),
+    ("parse_exam_lines", ingest.parse_exam_lines, ingest.PARSE_EXAM_LINES_SQL, ["row_id"]),
     ("boosting_stump", training.boosting_stump, training.BOOSTING_STUMP_SQL, ["gain"]),
 ]
 
