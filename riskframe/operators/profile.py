@@ -66,21 +66,50 @@ def _normalized(df: DataFrame, c: str):
 
 
 def distinct_counts(df: DataFrame) -> DataFrame:
-    """Exact distinct non-missing values per column."""
-    agg = df.agg(*[F.count_distinct(_normalized(df, c)).alias(c) for c in df.columns])
-    pairs = ", ".join(f"'{c}', `{c}`" for c in df.columns)
-    return agg.selectExpr(f"stack({len(df.columns)}, {pairs}) as (column_name, distinct)").withColumn(
-        "distinct", F.col("distinct").cast("bigint")
-    )
+    """Exact distinct non-missing values per column.
+
+    Values are unpivoted as text (an exact rendering for every column type)
+    with their column's position, then counted distinct per column in two
+    aggregation levels, each combined map-side; no single aggregation row has
+    to hold a distinct set for every column.
+    """
+    keyed = F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), _normalized(df, c).cast("string").alias("v"))
+        for i, c in enumerate(df.columns)
+    ]))
+    values = df.select(keyed).where(F.col("v").isNotNull()).select("position", "v").distinct()
+    counts = values.groupBy("position").agg(F.count(F.lit(1)).alias("distinct"))
+    names = F.array(*[F.lit(c) for c in df.columns])
+    every = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("position"))
+    return every.join(counts, "position", "left").select(
+        F.element_at(names, F.col("position") + 1).alias("column_name"),
+        F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"),
+    ).orderBy("position")
 
 
 def approx_distinct_counts(df: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ distinct estimates per column, one pass, no shuffle of rows."""
-    agg = df.agg(*[F.approx_count_distinct(_normalized(df, c), rsd).alias(c) for c in df.columns])
-    pairs = ", ".join(f"'{c}', `{c}`" for c in df.columns)
-    return agg.selectExpr(f"stack({len(df.columns)}, {pairs}) as (column_name, distinct)").withColumn(
-        "distinct", F.col("distinct").cast("bigint")
+    """HyperLogLog++ distinct estimates per column (relative standard deviation ``rsd``).
+
+    Each value is hashed to a long with its column's position, unpivoted, and
+    the sketch is kept per column group: one sketch buffer per group instead of
+    one aggregation row holding a sketch for every column, and the partial
+    sketches combine map-side.
+    """
+    keyed = F.inline(F.array(*[
+        F.struct(F.lit(i).alias("position"), F.xxhash64(_normalized(df, c)).alias("h"),
+                 _normalized(df, c).isNull().alias("missing"))
+        for i, c in enumerate(df.columns)
+    ]))
+    names = F.array(*[F.lit(c) for c in df.columns])
+    est = (
+        df.select(keyed).where(~F.col("missing"))
+        .groupBy("position").agg(F.approx_count_distinct("h", rsd).alias("distinct"))
     )
+    every = df.sparkSession.range(len(df.columns)).select(F.col("id").cast("int").alias("position"))
+    return every.join(est, "position", "left").select(
+        F.element_at(names, F.col("position") + 1).alias("column_name"),
+        F.coalesce(F.col("distinct"), F.lit(0)).cast("bigint").alias("distinct"),
+    ).orderBy("position")
 
 
 def class_counts(df: DataFrame, label: str = "label") -> DataFrame:
