@@ -338,23 +338,42 @@ def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
 
 
 def score_arrow(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
-                feature_cols: Sequence[str] | None = None) -> DataFrame:
-    """Class-1 probability per row for models too large for one expression."""
+                feature_cols: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
+    """Class-1 probability per row in Arrow batches, for models too large for one expression.
+
+    ``carry`` columns pass through unchanged, so no join back is needed.
+    """
     spark = df.sparkSession
     feature_cols = list(feature_cols or ens.features)
+    carry = [c for c in carry if c not in (id_col, *feature_cols)]
     shared = spark.sparkContext.broadcast(cloudpickle.dumps(ens))
-    schema = T.StructType([T.StructField(id_col, T.LongType()), T.StructField("score", T.DoubleType())])
+    schema = T.StructType([T.StructField(id_col, T.LongType()), *[df.schema[c] for c in carry],
+                           T.StructField("score", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = cloudpickle.loads(shared.value)
         for batch in batches:
             x = _features_matrix(batch, feature_cols)
             yield pa.RecordBatch.from_arrays(
-                [batch.column(batch.schema.get_field_index(id_col)).cast(pa.int64()), pa.array(probability(model, x))],
-                names=[id_col, "score"],
+                [batch.column(batch.schema.get_field_index(id_col)).cast(pa.int64()),
+                 *[batch.column(batch.schema.get_field_index(c)) for c in carry],
+                 pa.array(probability(model, x))],
+                names=[id_col, *carry, "score"],
             )
 
-    return spread_for_compute(df.select(id_col, *feature_cols)).mapInArrow(run, schema)
+    return spread_for_compute(df.select(id_col, *feature_cols, *carry)).mapInArrow(run, schema)
+
+
+# Models up to this many nodes are scored by one generated expression; larger
+# ones in Arrow batches, since expression size (and compile time) grows with nodes.
+EXPRESSION_NODES = 20_000
+
+
+def scored(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id", carry: Sequence[str] = ()) -> DataFrame:
+    """(id, carry..., score): class-1 probability by the cheaper path for the model's size."""
+    if len(ens.feat) <= EXPRESSION_NODES:
+        return df.select(id_col, *carry, score_expression(ens).alias("score"))
+    return score_arrow(df, ens, id_col, carry=carry)
 
 
 def long_attributions(explained: DataFrame, features: Sequence[str], id_col: str = "row_id") -> DataFrame:

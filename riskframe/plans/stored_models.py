@@ -38,7 +38,7 @@ def model_names(spark: SparkSession, data_dir: str, limit: int = 1000) -> list[s
 
 
 def score_with(rows: DataFrame, ens: TR.TreeEnsemble, name: str, carry: Sequence[str] = ()) -> DataFrame:
-    return rows.select("row_id", *carry, F.lit(name).alias("model_name"), TR.score_expression(ens).alias("score"))
+    return TR.scored(rows, ens, "row_id", carry).select("row_id", *carry, F.lit(name).alias("model_name"), "score")
 
 
 def predict_probability(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def site_risk_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     parts = []
     for name in model_names(spark, data_dir):
         ens = stored(spark, data_dir, name)
-        parts.append(rows.select("site", S.LABEL, F.lit(name).alias("model_name"), TR.score_expression(ens).alias("score")))
+        parts.append(score_with(rows, ens, name, carry=["site", S.LABEL]).select("site", S.LABEL, "model_name", "score"))
     scored = parts[0]
     for p in parts[1:]:
         scored = scored.unionByName(p)

@@ -92,3 +92,16 @@ def test_stored_model_attributions_add_up(spark, sf001):
     boost = scores[scores.model_name == SM.BOOSTED].set_index("row_id")["score"]
     prob = 1 / (1 + np.exp(-ex.set_index("row_id")["margin"]))
     np.testing.assert_allclose(prob.loc[boost.index].values, boost.values, atol=1e-12)
+
+
+def test_large_models_score_in_batches(spark, monkeypatch):
+    nodes = tiny_nodes(spark)
+    ens = TR.ensemble_from_nodes(nodes, ["a", "b"], "forest")
+    rows = spark.createDataFrame([(i, i / 3.0, (7 - i) / 2.0, f"s{i}") for i in range(8)],
+                                 "row_id long, a double, b double, site string")
+    small = TR.scored(rows, ens, carry=["site"]).toPandas().sort_values("row_id")
+    monkeypatch.setattr(TR, "EXPRESSION_NODES", 0)
+    large = TR.scored(rows, ens, carry=["site"]).toPandas().sort_values("row_id")
+    assert list(large.columns) == ["row_id", "site", "score"]
+    assert (small["site"].values == large["site"].values).all()
+    np.testing.assert_allclose(small["score"].values, large["score"].values, atol=0)
