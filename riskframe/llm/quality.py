@@ -168,8 +168,9 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Importance weight of every document, and whether the resampling keeps it."""
-    return select_quality(read_corpus(spark, data_dir, "documents"), good_documents(spark, data_dir))
+    """The documents that importance resampling draws, with their weights."""
+    chosen = select_quality(read_corpus(spark, data_dir, "documents"), good_documents(spark, data_dir))
+    return chosen.where("kept").drop("kept")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:

@@ -4,7 +4,6 @@ from __future__ import annotations
 
 import re
 
-import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -99,9 +98,10 @@ def test_personal_data_is_found_and_masked(spark):
     assert personal_data.find_personal_data(df.limit(0)).count() == 0
 
 
-@pytest.mark.parametrize("job", [quality.document_quality, personal_data.document_personal_data])
-def test_document_jobs_cover_all_documents(spark, odd, job):
-    assert job(spark, odd).count() == spark.read.parquet(f"{odd}/documents.parquet").count()
+def test_document_jobs_cover_all_documents(spark, odd):
+    docs = spark.read.parquet(f"{odd}/documents.parquet").count()
+    assert personal_data.document_personal_data(spark, odd).count() == docs
+    assert 0.8 * docs < quality.document_quality(spark, odd).count() < docs
 
 
 def test_page_job_covers_all_pages(spark, odd):
