@@ -39,10 +39,10 @@ def words_of(text: str | None) -> list[str]:
     return _WORD.findall((text or "").lower())
 
 
-def common_in_order(item: list[int], text: np.ndarray) -> int:
+def common_in_order(item: np.ndarray, text: np.ndarray) -> int:
     """Length of the longest common subsequence, over the bits of an integer."""
     masks: dict[int, int] = {}
-    for i, w in enumerate(item):
+    for i, w in enumerate(item.tolist()):
         masks[w] = masks.get(w, 0) | 1 << i
     full = (1 << len(item)) - 1
     rest = full
@@ -63,10 +63,10 @@ class Benchmark:
         for item_id, text, answer in split:
             if text or answer:
                 self.ids.append(item_id)
-                self.words.append([self.number[w] for w in text + answer])
+                self.words.append(np.array([self.number[w] for w in text + answer]))
                 # without an answer of its own, an item's last quarter stands for it
-                self.answers.append([self.number[w] for w in answer] or self.words[-1][-(-3 * len(text) // 4):]
-                                    or self.words[-1])
+                own = [self.number[w] for w in answer or text[-(-len(text) * 3 // 4):] or text]
+                self.answers.append(np.array(own))
 
     def vectors(self, weight: np.ndarray) -> np.ndarray:
         out = np.zeros((len(self.words), len(weight)))
@@ -212,7 +212,7 @@ def search(coded: DataFrame, own: Benchmark, item_type: str) -> DataFrame:
     basis = latent_space(coded, weight)
     near_items = own.vectors(weight) @ basis
     near_items = (near_items / np.maximum(np.linalg.norm(near_items, axis=1, keepdims=True), 1e-12)).astype(np.float32)
-    project = basis * weight[:, None].astype(np.float32)
+    project, longest = basis * weight[:, None].astype(np.float32), max(map(len, own.words))
     id_type = coded.schema["id"].dataType.simpleString()
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,17 +228,23 @@ def search(coded: DataFrame, own: Benchmark, item_type: str) -> DataFrame:
             some = np.flatnonzero(norm > 1e-6)
             cosines = (passages[some] / norm[some, None]) @ near_items.T
             best: dict[tuple[int, int], tuple] = {}
-            for i, item in zip(*np.nonzero(cosines >= NEAR)):
-                passage, text = int(some[i]), int(of[some[i]])
-                at = (passage - int(first[text])) * HALF
+            last, there = -1, np.zeros(len(weight), bool)
+            for i, item in zip(*(x.tolist() for x in np.nonzero(cosines >= NEAR))):
                 words = own.words[item]
+                if i != last:
+                    last, passage, text = i, int(some[i]), int(of[some[i]])
+                    at = (passage - int(first[text])) * HALF
+                    there[:] = False
+                    there[codes[text][max(0, at - longest):at + 2 * HALF + longest]] = True
+                if np.count_nonzero(there[words]) < COVERED * len(words):
+                    continue  # words that are missing cannot be in order
                 near = codes[text][max(0, at - len(words)):at + 2 * HALF + len(words)]
                 covered = common_in_order(words, near) / len(words)
                 if covered >= COVERED:
                     answered = common_in_order(own.answers[item], near) / len(own.answers[item])
                     if answered >= ANSWERED:
                         rank = (covered, float(cosines[i, item]), answered, -at)
-                        best[text, int(item)] = max(best.get((text, int(item)), rank), rank)
+                        best[text, item] = max(best.get((text, item), rank), rank)
             keys = list(best)
             yield pa.RecordBatch.from_arrays(
                 [part.column(0).take(pa.array([t for t, _ in keys], pa.int64())),

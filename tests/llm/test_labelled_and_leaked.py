@@ -62,7 +62,7 @@ def test_longest_common_subsequence():
     rng = random.Random(3)
     for _ in range(200):
         a, b = ([rng.randrange(6) for _ in range(rng.randrange(1, 30))] for _ in "ab")
-        assert dc.common_in_order(a, np.array(b)) == plain(a, b)
+        assert dc.common_in_order(np.array(a), np.array(b)) == plain(a, b)
 
 
 def test_leaks_are_found_also_when_reworded(spark):
