@@ -14,7 +14,7 @@ import json
 import re
 import uuid
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -38,6 +38,17 @@ LAST_LATIN = "\u024f"
 _LETTERS = re.compile(r"([^\W\d_]+)")
 
 
+class Known(dict):
+    """A dictionary that works out missing values once."""
+
+    def __init__(self, work_out: Callable[[str], bytes]):
+        self.work_out = work_out
+
+    def __missing__(self, key: str) -> bytes:
+        value = self[key] = self.work_out(key)
+        return value
+
+
 class WordEncoder:
     """Encodes texts with a tokenizer that splits at spaces, through caches.
 
@@ -52,8 +63,7 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(tokenizer.decode())
         self.model = self.tokenizer.model
         self.code = np.dtype(dtype).char
-        self.parts: dict[str, bytes] = {}
-        self.runs: dict[str, bytes] = {}
+        self.parts, self.runs = Known(self.part), Known(self.run)
 
     def pack(self, ids: list[int]) -> bytes:
         return array.array(self.code, ids).tobytes()
@@ -62,28 +72,25 @@ class WordEncoder:
         return self.pack(self.tokenizer.encode(text, add_special_tokens=False).ids)
 
     def run(self, run: str) -> bytes:
-        ids = self.runs.get(run)
-        if ids is None:
-            if run.isascii() and run.isalpha():
-                ids = self.pack([t.id for t in self.model.tokenize(run.lower())])
-            else:
-                ids = self.whole(run)
-            self.runs[run] = ids
-        return ids
+        if run.isascii() and run.isalpha():
+            return self.pack([t.id for t in self.model.tokenize(run.lower())])
+        return self.whole(run)
 
     def part(self, part: str) -> bytes:
+        if part.isascii():
+            if part.isalpha():
+                return self.runs[part]
+            if part[:-1].isalpha() and part[-1] in ".,":
+                return self.runs[part[:-1]] + self.runs[part[-1]]
         if "'" in part or "<|" in part or "İ" in part or max(part, default="") > LAST_LATIN:
             return self.whole(part)
-        return b"".join([self.run(r) for r in _LETTERS.split(part) if r])
+        return b"".join([self.runs[r] for r in _LETTERS.split(part) if r])
 
     def encode(self, text: str) -> bytes:
-        parts = text.replace("\n", " ").split(" ")
-        known = self.parts
-        for p in set(parts).difference(known):
-            known[p] = self.part(p)
-        ids = b"".join(map(known.__getitem__, parts))
-        if len(known) > CACHE_WORDS or len(self.runs) > CACHE_WORDS:
-            self.parts, self.runs = {}, {}
+        ids = b"".join(map(self.parts.__getitem__, text.replace("\n", " ").split(" ")))
+        if len(self.parts) > CACHE_WORDS or len(self.runs) > CACHE_WORDS:
+            self.parts.clear()
+            self.runs.clear()
         return ids
 
 
