@@ -120,11 +120,13 @@ def word_weights(coded: DataFrame, words: int) -> np.ndarray:
     return weight
 
 
-def latent_space(coded: DataFrame, weight: np.ndarray, seed: int = 11) -> np.ndarray:
-    """Orthonormal basis (words x rank) of the passages' leading directions.
+def latent_space(coded: DataFrame, weight: np.ndarray, items: np.ndarray, seed: int = 11) -> np.ndarray:
+    """Orthonormal basis (words x rank) of the leading directions of passages and items.
 
     A random projection of the word space is sent through the passage matrix and
-    back. Tasks sum their own passages; only sums per word are shuffled.
+    back. Tasks sum their own passages; only sums per word are shuffled. The items
+    count as further passages, as often as the corpus's passages are many, so that
+    the space has room for items that the corpus hardly holds.
     """
     words, rank = len(weight), min(RANK, len(weight))
     start = np.random.default_rng(seed).standard_normal((words, rank)).astype(np.float32)
@@ -156,6 +158,8 @@ def latent_space(coded: DataFrame, weight: np.ndarray, seed: int = 11) -> np.nda
     partial = coded.mapInArrow(through, "word long, sums array<float>")
     for r in partial.repartition("word").mapInArrow(add, "word long, sums array<double>").toLocalIterator():
         total[r.word] += r.sums
+    back = items.T @ (items @ start)
+    total += back * (np.linalg.norm(total) / max(np.linalg.norm(back), 1e-12))
     return np.linalg.qr(total)[0].astype(np.float32)
 
 
@@ -209,8 +213,10 @@ def code_words(docs: DataFrame, own: Benchmark, id_col: str, text_col: str) -> D
 
 def search(coded: DataFrame, own: Benchmark, item_type: str) -> DataFrame:
     weight = word_weights(coded, len(own.number))
-    basis = latent_space(coded, weight)
-    near_items = own.vectors(weight) @ basis
+    items = own.vectors(weight)
+    items /= np.maximum(np.linalg.norm(items, axis=1, keepdims=True), 1e-12)
+    basis = latent_space(coded, weight, items)
+    near_items = items @ basis
     near_items = (near_items / np.maximum(np.linalg.norm(near_items, axis=1, keepdims=True), 1e-12)).astype(np.float32)
     project, longest = basis * weight[:, None].astype(np.float32), max(map(len, own.words))
     id_type = coded.schema["id"].dataType.simpleString()
