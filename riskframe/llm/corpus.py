@@ -8,8 +8,8 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-#: Rows handed to Python at a time, which bounds a task's Python objects.
-SLICE_ROWS = 512
+#: Rows and bytes handed to Python at a time, about, which bounds a task's Python objects.
+SLICE_ROWS, SLICE_BYTES = 512, 2_000_000
 
 
 def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -17,10 +17,11 @@ def read_corpus(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def slices(batches: Iterator[pa.RecordBatch], rows: int = SLICE_ROWS) -> Iterator[pa.RecordBatch]:
-    """Cut Arrow batches into pieces of at most ``rows`` rows."""
+    """Cut Arrow batches into pieces of at most ``rows`` rows, and fewer if rows are long."""
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        step = max(1, min(rows, SLICE_BYTES * batch.num_rows // max(batch.nbytes, 1)))
+        for start in range(0, batch.num_rows, step):
+            yield batch.slice(start, step)
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> bytes:

@@ -225,6 +225,37 @@ def encode_giant(docs: DataFrame, model: bytes) -> DataFrame:
         "id", F.flatten("chunks.ids").alias("ids"))
 
 
+def encoded_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    """(id, text) to (id, ids), through a cache of words."""
+    sp, known = load_model(model), {}
+    for part in slices(batches):
+        split = [split_words(t) for t in part.column(1).to_pylist()]
+        if len(known) > CACHE_WORDS:
+            known.clear()
+        new = list(set().union(*split).difference(known))
+        known.update((w, array.array("i", ids).tobytes()) for w, ids in zip(new, encode_words(sp, new)))
+        ids = [b"".join(map(known.__getitem__, words)) for words in split]
+        ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
+        yield pa.RecordBatch.from_arrays(
+            [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))],
+            ["id", "ids"])
+
+
+def decoded_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
+    """(id, ids) to (id, ids, text)."""
+    sp = load_model(model)
+    for part in slices(batches):
+        texts = sp.decode([i or [] for i in part.column(1).to_pylist()])
+        yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
+
+
+def ordinary_and_giant(docs: DataFrame, id_col: str, text_col: str) -> tuple[DataFrame, DataFrame]:
+    """(id, text) of the texts encoded in one go, and of those that are split."""
+    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
+    is_giant = F.length("text") >= CHUNK_CHARS
+    return rows.where(~is_giant), rows.where(is_giant)
+
+
 def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Piece ids of every row's whole text: the id and ``ids``.
 
@@ -232,46 +263,30 @@ def encode_documents(docs: DataFrame, model: bytes, id_col: str = "doc_id", text
     or empty text has none. Rows with null or repeated ids are kept; other columns
     are left out.
     """
-    id_type = docs.schema[id_col].dataType.simpleString()
-    rows = docs.select(F.col(id_col).alias("id"), F.coalesce(F.col(text_col), F.lit("")).alias("text"))
-
-    def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sp, known = load_model(model), {}
-        for part in slices(batches):
-            split = [split_words(t) for t in part.column(1).to_pylist()]
-            if len(known) > CACHE_WORDS:
-                known.clear()
-            new = list(set().union(*split).difference(known))
-            known.update((w, array.array("i", ids).tobytes()) for w, ids in zip(new, encode_words(sp, new)))
-            ids = [b"".join(map(known.__getitem__, words)) for words in split]
-            ends = np.cumsum([0] + [len(i) // 4 for i in ids], dtype=np.int32)
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), pa.ListArray.from_arrays(pa.array(ends), pa.array(np.frombuffer(b"".join(ids), np.int32)))],
-                ["id", "ids"])
-
-    is_giant = F.length("text") >= CHUNK_CHARS
-    ordinary = rows.where(~is_giant).mapInArrow(encode, f"id {id_type}, ids array<int>")
-    return ordinary.union(encode_giant(rows.where(is_giant), model)).withColumnRenamed("id", id_col)
+    ordinary, giant = ordinary_and_giant(docs, id_col, text_col)
+    schema = f"id {docs.schema[id_col].dataType.simpleString()}, ids array<int>"
+    return ordinary.mapInArrow(lambda b: encoded_batches(b, model), schema).union(
+        encode_giant(giant, model)).withColumnRenamed("id", id_col)
 
 
 def decode_documents(encoded: DataFrame, model: bytes, id_col: str = "doc_id") -> DataFrame:
     """Texts from piece ids: the id, ``ids`` and ``text``. Null ids give an empty text."""
-
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sp = load_model(model)
-        for part in slices(batches):
-            texts = sp.decode([i or [] for i in part.column(1).to_pylist()])
-            yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
-
     id_type = encoded.schema[id_col].dataType.simpleString()
     return encoded.select(F.col(id_col).alias("id"), "ids").mapInArrow(
-        decode, f"id {id_type}, ids array<int>, text string").withColumnRenamed("id", id_col)
+        lambda b: decoded_batches(b, model), f"id {id_type}, ids array<int>, text string").withColumnRenamed("id", id_col)
 
 
 def encode_corpus(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Piece ids of the documents, with length and checksum of the text that they decode to."""
+    """Piece ids of the documents, with length and checksum of the text that they decode to.
+
+    Ordinary texts are encoded and decoded in the same task, which needs one
+    Python process instead of two.
+    """
     model = tokenizer_file("piece_bpe_32k.model")
-    decoded = decode_documents(encode_documents(docs, model), model)
+    ordinary, giant = ordinary_and_giant(docs, "doc_id", "text")
+    schema = f"doc_id {docs.schema['doc_id'].dataType.simpleString()}, ids array<int>, text string"
+    decoded = ordinary.mapInArrow(lambda b: decoded_batches(encoded_batches(b, model), model), schema).union(
+        decode_documents(encode_giant(giant, model), model, "id"))
     return decoded.select("doc_id", F.size("ids").cast("long").alias("n_tokens"), "ids",
                           F.length("text").cast("long").alias("n_chars"),
                           F.crc32(F.col("text").cast("binary")).alias("text_crc32"))

@@ -29,7 +29,7 @@ TARGET_DOCS = 20_000
 #: as the number of documents above it.
 LEAST_LOG_WEIGHT = -15.0
 #: Words kept in a task's cache before it is emptied.
-CACHE_WORDS = 500_000
+CACHE_WORDS = 250_000
 
 _LETTERS, _DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 
