@@ -163,10 +163,9 @@ def settle(matrices: list[dict[Piece, set[Piece]]], length: int) -> list[Piece]:
 def encode_giant(docs: DataFrame, model: bytes) -> DataFrame:
     """Encode texts chunk by chunk: (id, ids) from (id, text)."""
     run_dir, id_type = new_run_dir(docs.sparkSession, "pieces"), docs.schema["id"].dataType.simpleString()
-    size = CHUNK_CHARS
+    size, margin = CHUNK_CHARS, Lattice(model).longest
 
     def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        margin = Lattice(model).longest
         for part in slices(batches, 1):
             row, text = part.column(1)[0].as_py(), SPACE + part.column(2)[0].as_py().replace(" ", SPACE)
             for n, begin in enumerate(range(0, len(text), size)):
@@ -181,8 +180,9 @@ def encode_giant(docs: DataFrame, model: bytes) -> DataFrame:
         return begin - chunk["offset"], min(begin + size, chunk["length"]) - chunk["offset"]
 
     def transfer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = None  # most tasks may have no giant text
         for part in slices(batches, 16):
+            lattice = lattice or Lattice(model)
             for chunk in part.to_pylist():
                 found = [[p + chunk["offset"] if p >= 0 else p for p in (*a, *b)] if a != START else
                          [*START, *(p + chunk["offset"] for p in b)]
@@ -202,8 +202,9 @@ def encode_giant(docs: DataFrame, model: bytes) -> DataFrame:
                              "cuts": [[*a, *b] for a, b in zip(path, path[1:])]})
 
     def trace(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        lattice = Lattice(model)
+        lattice = None  # most tasks may have no giant text
         for part in slices(batches, 16):
+            lattice = lattice or Lattice(model)
             for chunk in part.to_pylist():
                 a, b, c, d = chunk["cuts"]
                 entry = START if (a, b) == START else (a - chunk["offset"], b - chunk["offset"])
@@ -227,8 +228,9 @@ def encode_giant(docs: DataFrame, model: bytes) -> DataFrame:
 
 def encoded_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     """(id, text) to (id, ids), through a cache of words."""
-    sp, known = load_model(model), {}
+    sp, known = None, {}
     for part in slices(batches):
+        sp = sp or load_model(model)
         split = [split_words(t) for t in part.column(1).to_pylist()]
         if len(known) > CACHE_WORDS:
             known.clear()
@@ -243,8 +245,9 @@ def encoded_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator
 
 def decoded_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator[pa.RecordBatch]:
     """(id, ids) to (id, ids, text)."""
-    sp = load_model(model)
+    sp = None
     for part in slices(batches):
+        sp = sp or load_model(model)
         texts = sp.decode([i or [] for i in part.column(1).to_pylist()])
         yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
 

@@ -13,7 +13,7 @@ import sentencepiece as spm
 
 SPACE = "▁"
 #: Words kept in a task's cache before it is emptied.
-CACHE_WORDS = 400_000
+CACHE_WORDS = 200_000
 
 _SPACED = re.compile(" +[^ ]*")
 
