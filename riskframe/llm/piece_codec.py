@@ -248,7 +248,9 @@ def decoded_batches(batches: Iterator[pa.RecordBatch], model: bytes) -> Iterator
     sp = None
     for part in slices(batches):
         sp = sp or load_model(model)
-        texts = sp.decode([i or [] for i in part.column(1).to_pylist()])
+        ids = part.column(1).flatten().to_numpy().tolist()  # much faster than Arrow's own lists
+        ends = np.cumsum([0] + part.column(1).value_lengths().fill_null(0).to_pylist())
+        texts = sp.decode([ids[a:b] for a, b in zip(ends, ends[1:])])
         yield pa.RecordBatch.from_arrays([*part.columns, pa.array(texts, pa.string())], ["id", "ids", "text"])
 
 
