@@ -121,9 +121,3 @@ def clean_exams(exams: DataFrame, carry: Sequence[str] = ()) -> DataFrame:
     medians = fit_medians(collapsed, S.FEATURES)
     out = fill_values(collapsed, medians)
     return out.select("row_id", *S.FEATURES, S.LABEL, *carry)
-
-
-def duplicates_dropped(exams: DataFrame) -> DataFrame:
-    """Rows of current versions minus rows of the cleaned table, as one row."""
-    collapsed = cleaned_unfilled(exams)
-    return collapsed.agg((F.sum("copies") - F.count(F.lit(1))).cast("bigint").alias("dropped"))

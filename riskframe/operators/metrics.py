@@ -216,3 +216,21 @@ def fold_recalls(scored: DataFrame, groups: Sequence[str], fold: str = "fold") -
     return collected.select(
         *groups, "folds", F.transform("_fr", lambda s: s["r"]).alias("fold_recalls"), "mean_recall"
     )
+
+
+def calibration(scored: DataFrame, groups: Sequence[str], parts: int = 10) -> DataFrame:
+    """Rows, positives, mean score and observed rate per group and score decile.
+
+    A row's decile follows from the number of rows with a smaller score, so equal
+    scores share one, and a decile can be missing.
+    """
+    counts = score_counts(scored.where(~F.isnan("score")), groups).withColumn("n", F.col("pos") + F.col("neg"))
+    totals = counts.groupBy(*groups).agg(F.sum("n").alias("_all"))
+    ranked = running_totals(counts, groups, [F.asc("score")], unit_bucket(F.col("score")), {"n": F.col("n")})
+    smaller = F.col("cum_n") - F.col("n")
+    decile = (F.floor(F.lit(parts) * smaller / F.col("_all")) + 1).cast("int")
+    return ranked.join(totals, list(groups)).groupBy(*groups, decile.alias("decile")).agg(
+        F.sum("n").alias("rows"), F.sum("pos").alias("positives"),
+        (F.sum(F.col("score") * F.col("n")) / F.sum("n")).alias("mean_score"),
+        (F.sum("pos") / F.sum("n")).alias("observed_rate"),
+    )

@@ -17,7 +17,6 @@ from pyspark.sql import types as T
 
 from riskframe.functions.columns import nan_to_null, ratio_or_null
 from riskframe.operators.versions import missing_expr
-from riskframe.session import spread_for_compute
 
 NUMERIC = (T.ByteType, T.ShortType, T.IntegerType, T.LongType, T.FloatType, T.DoubleType, T.DecimalType)
 
@@ -33,11 +32,6 @@ def column_types(spark: SparkSession, df: DataFrame) -> DataFrame:
     )
 
 
-def select_by_type(df: DataFrame, numeric: bool = True) -> DataFrame:
-    """The numeric (or the other) columns of a table, keeping their order."""
-    return df.select(*[f.name for f in df.schema.fields if isinstance(f.dataType, NUMERIC) == numeric])
-
-
 def row_count(df: DataFrame, stage: str) -> DataFrame:
     return df.agg(
         F.lit(stage).alias("stage"),
@@ -195,7 +189,7 @@ def _pair_moments(df: DataFrame, pairs: Sequence[tuple[str, str]]) -> DataFrame:
             )
 
     sums = (
-        spread_for_compute(df.select(*shifted)).mapInArrow(partial, _MOMENTS)
+        df.select(*shifted).mapInArrow(partial, _MOMENTS)
         .groupBy("pair").agg(*[F.sum(c).alias(c) for c in ("n", "sx", "sy", "sxx", "syy", "sxy")])
     )
     names = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a, b in pairs])
@@ -243,7 +237,7 @@ def pair_distribution(df: DataFrame, cols: Sequence[str], label: str = "label",
         raw = F.floor(F.lit(float(bins)) * (F.col(c) - F.lit(lo)) / F.lit(hi - lo)) + 1
         return F.least(F.lit(bins).cast("long"), raw).cast("int")
 
-    binned = spread_for_compute(df).select(label, *[F.when(F.col(c).isNotNull(), bin_of(c)).alias(c) for c in cols])
+    binned = df.select(label, *[F.when(F.col(c).isNotNull(), bin_of(c)).alias(c) for c in cols])
     pairs = list(itertools.combinations(cols, 2))
     long = binned.select(
         label,

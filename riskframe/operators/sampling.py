@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Sequence
+from fractions import Fraction
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -21,17 +22,11 @@ from riskframe import schema as S
 
 # At most this many rows share one ranking window.
 BUCKET_ROWS = 1_000_000
-# Labels are classes: a count above this is not a classification label.
-MAX_CLASSES = 1_000
 
 
 def class_sizes(df: DataFrame, label: str = S.LABEL) -> dict[int, int]:
-    """Rows per label value (a tiny table, size-checked before collecting)."""
-    counts = df.groupBy(label).count()
-    rows = counts.limit(MAX_CLASSES + 1).collect()
-    if len(rows) > MAX_CLASSES:
-        raise ValueError(f"{label} has more than {MAX_CLASSES} values; it is not a class label")
-    return {r[label]: r["count"] for r in rows}
+    """Rows per label value: one row per class."""
+    return {r[label]: r["count"] for r in df.groupBy(label).count().collect()}
 
 
 def test_quotas(sizes: dict[int, int], test_share: float) -> dict[int, int]:
@@ -40,10 +35,10 @@ def test_quotas(sizes: dict[int, int], test_share: float) -> dict[int, int]:
     Each class first gets floor(share * n_c); the rows left over go one each
     to the classes with the largest fractional parts, lower label first on a tie.
     """
-    n = sum(sizes.values())
-    total = math.ceil(test_share * n - 1e-9)
-    exact = {c: test_share * k for c, k in sizes.items()}
-    quota = {c: math.floor(v + 1e-9) for c, v in exact.items()}
+    share = Fraction(str(test_share))  # exact, so that equal parts compare equal
+    total = math.ceil(share * sum(sizes.values()))
+    exact = {c: share * k for c, k in sizes.items()}
+    quota = {c: math.floor(v) for c, v in exact.items()}
     left = total - sum(quota.values())
     order = sorted(sizes, key=lambda c: (-(exact[c] - quota[c]), c))
     for c in order[:max(left, 0)]:
@@ -78,7 +73,7 @@ def ranked_in_class(df: DataFrame, label: str = S.LABEL, id_col: str = "row_id",
     offsets = per_bucket.select(
         label, "_bucket", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset")
     )
-    # label x bucket rows: at most MAX_CLASSES x (rows / BUCKET_ROWS), small by construction.
+    # label x bucket rows: at most classes x (rows / BUCKET_ROWS), small by construction.
     in_bucket = Window.partitionBy(label, "_bucket").orderBy("_key", id_col)
     return (
         keyed.join(F.broadcast(offsets), [label, "_bucket"])
@@ -172,8 +167,7 @@ def fit_scaler(df: DataFrame, cols: Sequence[str] = S.FEATURES) -> DataFrame:
 
 def scaler_values(stats: DataFrame) -> dict[str, tuple[float | None, float]]:
     """The fitted statistics as {feature: (mean, scale)}; one row per feature."""
-    rows = stats.limit(10_000).collect()
-    return {r["feature"]: (r["mean"], r["scale"]) for r in rows}
+    return {r["feature"]: (r["mean"], r["scale"]) for r in stats.collect()}
 
 
 def standardize(df: DataFrame, values: dict[str, tuple[float | None, float]], prefix: str = "") -> DataFrame:

@@ -34,8 +34,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskframe.session import spread_for_compute
-
 MAX_NODES = 5_000_000
 QUAD_POINTS = 16
 
@@ -110,33 +108,6 @@ def _trees(ens: TreeEnsemble) -> list[dict]:
     return [out[t] for t in sorted(out)]
 
 
-def score_expression(ens: TreeEnsemble, cols: Sequence[Column] | None = None) -> Column:
-    """The model's class-1 probability as one built-in Spark expression.
-
-    Each tree becomes a nested CASE WHEN (a missing value fails ``<=`` and goes
-    right), so scoring runs inside whole-stage code generation. Meant for
-    small models; large ones use ``score_arrow``.
-    """
-    cols = list(cols) if cols is not None else [F.col(f) for f in ens.features]
-
-    def build(pos: dict[int, int], nid: int) -> Column:
-        i = pos[nid]
-        if ens.feat[i] < 0:
-            return F.lit(float(ens.value[i]))
-        x = cols[ens.feat[i]]
-        return F.when(x <= F.lit(float(ens.thr[i])), build(pos, int(ens.left[i]))).otherwise(
-            build(pos, int(ens.right[i]))
-        )
-
-    total = None
-    for pos in _trees(ens):
-        t = build(pos, 0)
-        total = t if total is None else total + t
-    if ens.kind == "forest":
-        return total / F.lit(float(ens.n_trees))
-    return F.lit(1.0) / (F.lit(1.0) + F.exp(-(F.lit(ens.offset) + total)))
-
-
 # ---------------------------------------------------------------- numpy kernels
 
 @dataclass
@@ -197,49 +168,50 @@ def _quadrature(points: int = QUAD_POINTS) -> tuple[np.ndarray, np.ndarray]:
     return (t + 1) / 2, w / 2
 
 
-def shap_values(paths: LeafPaths, x: np.ndarray, n_features: int,
-                max_cells: int = 4_000_000) -> np.ndarray:
+def _shares(o: np.ndarray, z: np.ndarray) -> np.ndarray:
+    """Shapley values (m, k) of the product of z_j or o_j, for m outcomes ``o`` of k features."""
+    m, k = o.shape
+    d = o - z
+    integral = np.zeros_like(d)
+    # The integrand is a polynomial of degree below k (one factor per other feature);
+    # Gauss-Legendre with ceil(k / 2) points integrates it exactly.
+    for t, w in zip(*_quadrature((k + 1) // 2)):
+        fac = z + t * d
+        before = np.cumprod(np.hstack([np.ones((m, 1)), fac[:, :-1]]), axis=1)
+        after = np.cumprod(np.hstack([np.ones((m, 1)), fac[:, :0:-1]]), axis=1)[:, ::-1]
+        integral += w * before * after
+    return d * integral
+
+
+def shap_values(paths: LeafPaths, x: np.ndarray, n_features: int) -> np.ndarray:
     """Attributions (n, n_features) for rows ``x`` (n, n_features), NaN for missing.
 
-    Leaves are processed in chunks so that an (n, leaves, slots) block stays
-    near ``max_cells`` values.
+    What a leaf adds depends only on which of its path features meet all their
+    splits. Each such outcome that occurs among the rows is worked out once and
+    looked up by the rows that have it.
     """
     n = x.shape[0]
-    n_leaves, k = paths.slot_z.shape
-    phi = np.zeros((n, n_features))
-    if n == 0 or n_leaves == 0:
-        return phi
-    # The integrand is a polynomial of degree below k (one factor per other slot);
-    # Gauss-Legendre with ceil(k / 2) points integrates it exactly.
-    ts, ws = _quadrature(max(1, (k + 1) // 2))
-    chunk = max(1, max_cells // max(1, n * k))
-    for lo in range(0, n_leaves, chunk):
-        hi = min(n_leaves, lo + chunk)
-        cf, ct, cl, cs = (a[lo:hi] for a in (paths.cond_feat, paths.cond_thr, paths.cond_left, paths.cond_slot))
-        xv = x[:, cf]  # (n, l, c)
-        went_left = xv <= ct  # NaN compares false and goes right
-        ok = went_left == cl
-        # o per slot: all conditions of the slot met; padding conditions point at slot k.
-        o = np.ones((n, hi - lo, k + 1), dtype=bool)
-        for ci in range(cf.shape[1]):
-            idx = cs[:, ci]
-            sel = np.arange(hi - lo)
-            o[:, sel, idx] &= ok[:, :, ci]
-        o = o[:, :, :k].astype(np.float64)
-        z = paths.slot_z[lo:hi][None, :, :]
-        d = o - z
-        integral = np.zeros_like(o)
-        for t, w in zip(ts, ws):
-            fac = z + t * d
-            pre = np.cumprod(np.concatenate([np.ones((n, hi - lo, 1)), fac[:, :, :-1]], axis=2), axis=2)
-            suf = np.cumprod(np.concatenate([np.ones((n, hi - lo, 1)), fac[:, :, :0:-1]], axis=2), axis=2)[:, :, ::-1]
-            integral += w * pre * suf
-        contrib = paths.value[lo:hi][None, :, None] * d * integral  # (n, l, k)
-        sf = paths.slot_feat[lo:hi]
-        for si in range(k):
-            onehot = (sf[:, si][:, None] == np.arange(n_features)[None, :]).astype(np.float64)
-            phi += contrib[:, :, si] @ onehot
-    return phi
+    phi = np.zeros((n_features, n))
+    if n == 0:
+        return phi.T
+    columns = np.ascontiguousarray(x.T)
+    for leaf, value in enumerate(paths.value):
+        feats = paths.slot_feat[leaf]
+        feats = feats[feats >= 0]
+        k = feats.size
+        if k == 0:
+            continue
+        missed = np.zeros(n, dtype=np.int64)  # one bit per path feature
+        for f, thr, left, slot in zip(paths.cond_feat[leaf], paths.cond_thr[leaf], paths.cond_left[leaf],
+                                      paths.cond_slot[leaf]):
+            if slot < k:  # NaN compares false and goes right
+                missed |= ((columns[f] <= thr) != left).astype(np.int64) << slot
+        outcomes, which = np.unique(missed, return_inverse=True)
+        met = 1.0 - ((outcomes[:, None] >> np.arange(k)) & 1)
+        shares = value * _shares(met, paths.slot_z[leaf, :k])
+        for slot, f in enumerate(feats):
+            phi[f] += shares[which, slot]
+    return phi.T
 
 
 def margins(ens: TreeEnsemble, x: np.ndarray) -> np.ndarray:
@@ -261,8 +233,6 @@ def margins(ens: TreeEnsemble, x: np.ndarray) -> np.ndarray:
             nxt = np.where(go_left, ens.left[cur], ens.right[cur])
             cur = np.where(inner, lookup[np.where(inner, nxt, 0)], cur)
         total += ens.value[cur]
-    # Same order of additions and the same single division as the scoring
-    # expression, so both give bit-identical outputs.
     if ens.kind == "forest":
         return total / float(ens.n_trees)
     return ens.offset + total
@@ -334,46 +304,30 @@ def explain(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
                 names=[id_col, "base", "margin", "vals", "phi", *carry],
             )
 
-    return spread_for_compute(df.select(id_col, *feature_cols, *carry)).mapInArrow(run, out_schema)
+    return df.select(id_col, *feature_cols, *carry).mapInArrow(run, out_schema)
 
 
-def score_arrow(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id",
-                feature_cols: Sequence[str] | None = None, carry: Sequence[str] = ()) -> DataFrame:
-    """Class-1 probability per row in Arrow batches, for models too large for one expression.
+def scored(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id", carry: Sequence[str] = (),
+           feature_cols: Sequence[str] | None = None) -> DataFrame:
+    """(id, carry..., score): class-1 probability per row, scored in Arrow batches.
 
     ``carry`` columns pass through unchanged, so no join back is needed.
     """
-    spark = df.sparkSession
     feature_cols = list(feature_cols or ens.features)
-    carry = [c for c in carry if c not in (id_col, *feature_cols)]
-    shared = spark.sparkContext.broadcast(cloudpickle.dumps(ens))
-    schema = T.StructType([T.StructField(id_col, T.LongType()), *[df.schema[c] for c in carry],
-                           T.StructField("score", T.DoubleType())])
+    shared = df.sparkSession.sparkContext.broadcast(cloudpickle.dumps(ens))
+    kept = df.select(id_col, *carry).schema.fields
+    schema = T.StructType([*kept, T.StructField("_margin", T.DoubleType())])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = cloudpickle.loads(shared.value)
         for batch in batches:
-            x = _features_matrix(batch, feature_cols)
+            m = margins(model, _features_matrix(batch, feature_cols))
             yield pa.RecordBatch.from_arrays(
-                [batch.column(batch.schema.get_field_index(id_col)).cast(pa.int64()),
-                 *[batch.column(batch.schema.get_field_index(c)) for c in carry],
-                 pa.array(probability(model, x))],
-                names=[id_col, *carry, "score"],
-            )
-
-    return spread_for_compute(df.select(id_col, *feature_cols, *carry)).mapInArrow(run, schema)
-
-
-# Models up to this many nodes are scored by one generated expression; larger
-# ones in Arrow batches, since expression size (and compile time) grows with nodes.
-EXPRESSION_NODES = 20_000
-
+                [*(batch.column(batch.schema.get_field_index(f.name)) for f in kept), pa.array(m)], schema.names)
 
-def scored(df: DataFrame, ens: TreeEnsemble, id_col: str = "row_id", carry: Sequence[str] = ()) -> DataFrame:
-    """(id, carry..., score): class-1 probability by the cheaper path for the model's size."""
-    if len(ens.feat) <= EXPRESSION_NODES:
-        return df.select(id_col, *carry, score_expression(ens).alias("score"))
-    return score_arrow(df, ens, id_col, carry=carry)
+    needed = list(dict.fromkeys([id_col, *carry, *feature_cols]))
+    return df.select(*needed).mapInArrow(run, schema).select(
+        id_col, *carry, output_column(ens, F.col("_margin")).alias("score"))
 
 
 def long_attributions(explained: DataFrame, features: Sequence[str], id_col: str = "row_id") -> DataFrame:

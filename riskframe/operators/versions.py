@@ -18,12 +18,12 @@ from riskframe.functions.columns import missing
 def current_versions(exams: DataFrame, key: str = "exam_id", version: str = "loaded_at") -> DataFrame:
     """One row per key: the row with the greatest version, all columns unchanged.
 
-    A single hash aggregation; ``max_by`` combines map-side, so a hot key is
-    reduced in every task before the shuffle and never lands whole in one task.
+    ``max_by`` combines map-side, so a hot key is reduced in every task before
+    the shuffle and never lands whole in one task. Each column has its own, so
+    Spark reads and aggregates only the columns that a job uses.
     """
-    cols = exams.columns
-    latest = F.max_by(F.struct(*[F.col(c) for c in cols]), F.col(version)).alias("_v")
-    return exams.groupBy(key).agg(latest).select("_v.*")
+    latest = [F.max_by(c, version).alias(c) for c in exams.columns if c != key]
+    return exams.groupBy(key).agg(*latest).select(*exams.columns)
 
 
 def merge_versions(stored: DataFrame, batch: DataFrame, key: str = "exam_id",

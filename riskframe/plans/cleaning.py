@@ -16,7 +16,7 @@ from riskframe.operators import clean as C
 from riskframe.operators import profile as P
 from riskframe.operators import versions as V
 from riskframe.session import new_run_dir, report, write_table
-from riskframe.sources.tables import read_exams, read_requests
+from riskframe.sources.tables import read_exams, read_requests, table_path
 
 CLEAN_COLUMNS = ["row_id", *S.FEATURES, S.LABEL]
 FIRST_FOUR = S.FEATURES[:4]
@@ -82,8 +82,8 @@ def impute_mode(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def select_by_type(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Position, name, type and numeric flag of every exam column."""
-    return P.column_types(spark, read_exams(spark, data_dir))
+    """Position, name, type and numeric flag of every column that the exam files hold."""
+    return P.column_types(spark, spark.read.parquet(table_path(data_dir, "exams")))
 
 
 def select_features(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -106,6 +106,11 @@ def cv_recall_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.fold_recalls(scored, MODEL)
 
 
+def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean score against observed outcome rate in each model's score deciles."""
+    return M.calibration(_labelled(spark, data_dir), MODEL)
+
+
 def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_risk_scores(spark, data_dir)
     return s.select("score_id", "score", band_of(F.col("score")).alias("band"))
@@ -162,3 +167,15 @@ r AS (
 SELECT model_name, sum(pos * (neg_below + neg / 2.0)) / nullif(sum(pos) * sum(neg), 0) AS auc
 FROM r GROUP BY model_name
 """
+
+SCORE_CALIBRATION_SQL = """
+WITH s AS (
+    SELECT model_name, score, label,
+           1 + 10 * (rank() OVER (PARTITION BY model_name ORDER BY score) - 1)
+               // count(*) OVER (PARTITION BY model_name) AS decile
+    FROM risk_scores WHERE score IS NOT NULL AND NOT isnan(score) AND label IS NOT NULL
+)
+SELECT model_name, decile, count(*) AS rows, sum(label) AS positives, avg(score) AS mean_score,
+       avg(label) AS observed_rate
+FROM s GROUP BY model_name, decile
+"""

@@ -17,11 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskframe import schema as S
-from riskframe.functions.columns import percent_text, risk_band
+from riskframe.functions.columns import percent_text, risk_band, utc_month_start
+from riskframe.operators.clean import clean_exams
+from riskframe.operators.drift import baseline_bins, drift, value_counts
 from riskframe.operators import trees as TR
 from riskframe.plans.stored_models import driver_lines, model_names, ranked_drivers, stored
 from riskframe.session import new_run_dir, report, write_table
-from riskframe.sources.tables import read_requests
+from riskframe.sources.tables import read_exams, read_requests
 
 DRIVERS = 5
 
@@ -96,6 +98,14 @@ def fill_request_defaults(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_defaults(request_table(spark, data_dir)).select("request_id", "site", "model_name", *S.FEATURES)
 
 
+def feature_drift_by_site(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Shift of each feature of the requests from the cleaned exams, per site and UTC month."""
+    baseline = baseline_bins(value_counts(clean_exams(read_exams(spark, data_dir)), S.FEATURES))
+    requests = with_defaults(request_table(spark, data_dir)).withColumn("month", utc_month_start(F.col("requested_at")))
+    groups = ["site", "month"]
+    return drift(value_counts(requests, S.FEATURES, groups), baseline, groups)
+
+
 def decode_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     return decoded(with_defaults(request_table(spark, data_dir)))
 
@@ -279,12 +289,10 @@ def explain_rows(spark: SparkSession, data_dir: str, every: int = 1000) -> DataF
     The rows chosen here are those whose id is a multiple of ``every``; the
     operator itself takes any table of row ids.
     """
-    from riskframe.operators import clean as C
     from riskframe.plans.stored_models import BOOSTED
     from riskframe.plans.stored_models import explain_rows as explain_chosen
-    from riskframe.sources.tables import read_exams
 
-    rows = C.clean_exams(read_exams(spark, data_dir))
+    rows = clean_exams(read_exams(spark, data_dir))
     chosen = rows.select("row_id").where(F.col("row_id") % every == 0)
     return explain_chosen(rows, chosen, stored(spark, data_dir, BOOSTED))
 

@@ -213,9 +213,8 @@ def booster_ensemble(nodes: DataFrame) -> TR.TreeEnsemble:
 
 
 def score_booster(ens: TR.TreeEnsemble, df: DataFrame, name: str) -> DataFrame:
-    score = TR.score_expression(ens, [F.col(c) for c in SCALED])
-    return df.select(
-        "row_id", F.lit(name).alias("model_name"), score.alias("score"), F.col(S.LABEL).alias("label"),
+    return TR.scored(df, ens, carry=[S.LABEL], feature_cols=SCALED).select(
+        "row_id", F.lit(name).alias("model_name"), "score", F.col(S.LABEL).alias("label"),
     ).withColumn("predicted", predicted_class(F.col("score"), F.lit(name)))
 
 

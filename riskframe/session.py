@@ -47,19 +47,3 @@ def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFr
 def report(job: str, **values) -> None:
     """Log a job's summary figures (row counts, dropped rows) in one line."""
     log.info("%s: %s", job, ", ".join(f"{k}={v}" for k, v in values.items()))
-
-
-def spread_for_compute(df: DataFrame) -> DataFrame:
-    """Give a compute-bound stage at least one partition per core.
-
-    Scans and adaptive shuffle reads size partitions by bytes, so a narrow
-    table can arrive in a single task; a stage that does much more work per
-    row than it reads (attribution, row explosion into many pairs) then runs on
-    one core. Such a table is dealt round-robin over the cores; a table that
-    already has enough partitions, as any large one does, is left as it is, so
-    no shuffle is added at scale.
-    """
-    cores = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= cores:
-        return df
-    return df.repartition(cores)

@@ -16,14 +16,15 @@ from riskframe import schema as S
 
 NULL_TOKENS = ["?", "NA", ""]
 FIELDS = len(S.FEATURES) + 1
-NUMBER = r"^-?[0-9]+(\.[0-9]+)?$"
-COUNT = r"^[0-9]+$"
+# \z is the very end of the text; $ would also match before a last line break.
+NUMBER = r"^-?[0-9]+(\.[0-9]+)?\z"
+COUNT = r"^[0-9]+\z"
 TYPED_COLUMNS = [*S.FEATURES, S.SEVERITY]
 
 
 def _stripped(text: Column) -> Column:
     """The line without one trailing carriage return."""
-    return F.regexp_replace(text, r"\r$", "")
+    return F.regexp_replace(text, r"\r\z", "")
 
 
 def _fields(text: Column) -> Column:

@@ -9,7 +9,8 @@ import pandas as pd
 from riskframe.plans import ingest
 from riskframe.sources import exam_files as X
 
-GOOD = "63.0,1.0,1.0,145.0,233.0,1.0,2.0,150.0,0.0,2.3,3.0,0.0,6.0,0"
+# A made-up exam.
+GOOD = "48.0,0.0,3.0,131.0,207.0,0.0,1.0,166.0,0.0,0.7,2.0,0.0,6.0,0"
 
 
 def lines_frame(spark, rows):
@@ -26,22 +27,25 @@ def test_parse_rules(spark):
         (2, "a", 2, 1, GOOD.replace("0.0,6.0,0", " ?, NA,2") + "\r"),
         (3, "a", 3, 1, ""),
         (4, "a", 4, 1, "age,sex,cp,trestbps,chol,fbs,restecg,thalach,exang,oldpeak,slope,ca,thal,num"),
-        (5, "a", 5, 1, GOOD.replace("145.0", "x145.0")),
+        (5, "a", 5, 1, GOOD.replace("131.0", "x131.0")),
         (6, "a", 6, 1, GOOD + ",1"),
         (7, "a", 7, 1, "   \r"),
         (8, "a", 8, 1, GOOD.replace(",0", ",-1", 1)),
         (9, "a", 9, 1, GOOD[:-1] + "1.5"),
+        (10, "a", 10, 1, GOOD + "\r\r"),
+        (11, "a", 11, 1, GOOD.replace("131.0,", "131.0\r,")),
     ]
     got = X.parse_lines(lines_frame(spark, rows)).toPandas().set_index("row_id")
-    assert got.loc[1, "ok"] and got.loc[1, "age"] == 63.0 and got.loc[1, "target"] == 0
+    assert got.loc[1, "ok"] and got.loc[1, "age"] == 48.0 and got.loc[1, "target"] == 0
     assert got.loc[2, "ok"] and pd.isna(got.loc[2, "ca"]) and pd.isna(got.loc[2, "thal"])
     assert got.loc[2, "target"] == 2
     assert got.loc[3, "reason"] == "empty" and got.loc[7, "reason"] == "empty"
     assert got.loc[4, "reason"] == "header"
     assert got.loc[5, "reason"] == "bad_token"
     assert got.loc[6, "reason"] == "field_count"
-    assert got.loc[8, "ok"] and got.loc[8, "exang"] == -1.0
+    assert got.loc[8, "ok"] and got.loc[8, "sex"] == -1.0
     assert got.loc[9, "reason"] == "bad_token"
+    assert got.loc[10, "reason"] == "bad_token" and got.loc[11, "reason"] == "bad_token"
     assert got[~got["ok"]]["age"].isna().all()
 
 

@@ -16,6 +16,8 @@ def test_quota_rule():
     assert SP.test_quotas({0: 10353, 1: 9064}, 0.2) == {0: 2071, 1: 1813}
     # Equal fractional parts: the lower label first.
     assert SP.test_quotas({0: 5, 1: 5}, 0.3) == {0: 2, 1: 1}
+    # 2.2 and 1812.2 have equal parts, which floating point would not see.
+    assert SP.test_quotas({0: 11, 1: 9061}, 0.2) == {0: 3, 1: 1812}
 
 
 def test_split_sizes_and_seed_stability(spark, sf001):

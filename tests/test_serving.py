@@ -4,12 +4,15 @@ from __future__ import annotations
 
 import datetime as dt
 
+import numpy as np
 import pandas as pd
 import pytest
 
 from riskframe import schema as S
+from riskframe.operators.clean import clean_exams
 from riskframe.plans import serving as SV
 from riskframe.plans.stored_models import BOOSTED, FOREST
+from riskframe.sources.tables import read_exams
 
 
 def requests_frame(spark, rows):
@@ -97,3 +100,21 @@ def test_prompts_carry_required_parts(spark, which, request):
         assert "not medical advice" in text
         assert ("increased risk" in text) or ("decreased risk" in text)
         assert "%" in text
+
+
+def test_drift_matches_brute_force(spark, sf001):
+    got = SV.feature_drift_by_site(spark, sf001).toPandas()
+    base = clean_exams(read_exams(spark, sf001)).toPandas()
+    req = SV.with_defaults(SV.request_table(spark, sf001)).toPandas()
+    req["month"] = req["requested_at"].dt.to_period("M").dt.to_timestamp()
+    groups = dict(list(req.groupby(["site", "month"])))
+    assert len(got) == len(groups) * len(S.FEATURES)
+    for r in got.itertuples():
+        v, n = np.sort(base[r.feature].to_numpy()), len(base)
+        cuts = np.unique([v[-(-k * n // 256) - 1] for k in range(1, 256)])
+        size = len(cuts) + 1
+        p = (np.bincount(np.searchsorted(cuts, v), minlength=size) + 0.5) / (n + size / 2)
+        x = groups[r.site, r.month][r.feature].to_numpy()
+        q = (np.bincount(np.searchsorted(cuts, x), minlength=size) + p * size / 2) / (len(x) + size / 2)
+        assert r.rows == len(x) and abs(r.chance - (size - 1) / len(x)) < 1e-12
+        assert abs(r.psi - np.sum((q - p) * np.log(q / p))) < 1e-9

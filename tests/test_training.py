@@ -89,3 +89,16 @@ def test_forest_round_trip(spark, sf001, tmp_path):
     ens = TR.ensemble_from_nodes(nodes, S.FEATURES, "forest")
     x = rows.orderBy("row_id").toPandas()[S.FEATURES].to_numpy(float)
     np.testing.assert_allclose(TR.probability(ens, x), before["score"].values, atol=1e-12)
+
+
+def test_rows_train_and_score_on_the_same_side(spark, tmp_path):
+    x = np.arange(900) % 300 / 7.0
+    rows = [(i, float(v), int(v > 20.0)) for i, v in enumerate(x)]
+    params = B.BoostParams(trees=1, max_depth=3, row_sample=1.0, column_sample=1.0)
+    trees, _ = B.fit_boosted(spark.createDataFrame(rows, "row_id long, x double, label int"), ["x"],
+                             str(tmp_path / "b"), weight=None, params=params)
+    tree = trees[0]
+    assert tree.feature[0] == 0
+    for node, f in enumerate(tree.feature):
+        if node == 0 and f >= 0:  # at margin 0 every row's hessian is a quarter
+            assert tree.cover[tree.left[node]] == 0.25 * (x <= tree.threshold[node]).sum()

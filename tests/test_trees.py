@@ -72,14 +72,20 @@ def test_attributions_match_enumeration(spark):
         assert abs(got.loc[rid, "base"] + sum(got.loc[rid, "phi"]) - got.loc[rid, "margin"]) < 1e-12
 
 
-def test_expression_and_numpy_scores_agree(spark):
+def test_scores_match_a_walk_down_the_trees(spark):
     nodes = tiny_nodes(spark)
+    trees = [t for _, t in nodes.toPandas().groupby("tree")]
+    rows = spark.createDataFrame([(i, i / 3.0, (7 - i) / 2.0, f"s{i}") for i in range(8)],
+                                 "row_id long, a double, b double, site string")
     for kind in ("forest", "boosted"):
         ens = TR.ensemble_from_nodes(nodes, ["a", "b"], kind, 0.1)
-        rows = spark.createDataFrame([(i, i / 3.0, (7 - i) / 2.0) for i in range(8)], "row_id long, a double, b double")
-        expr = rows.select("row_id", TR.score_expression(ens).alias("s")).toPandas().set_index("row_id")["s"]
-        x = rows.toPandas().set_index("row_id")[["a", "b"]].to_numpy()
-        np.testing.assert_allclose(expr.values, TR.probability(ens, x), atol=1e-15)
+        got = TR.scored(rows, ens, carry=["site"]).collect()
+        assert len(got) == 8 and got[0].__fields__ == ["row_id", "site", "score"]
+        for r in got:
+            x = {"a": r.row_id / 3.0, "b": (7 - r.row_id) / 2.0}
+            out = [tree_value(t, x, {"a", "b"}) for t in trees]
+            want = sum(out) / 2 if kind == "forest" else 1 / (1 + math.exp(-0.1 - sum(out)))
+            assert abs(r.score - want) < 1e-15 and r.site == f"s{r.row_id}"
 
 
 def test_stored_model_attributions_add_up(spark, sf001):
@@ -93,15 +99,3 @@ def test_stored_model_attributions_add_up(spark, sf001):
     prob = 1 / (1 + np.exp(-ex.set_index("row_id")["margin"]))
     np.testing.assert_allclose(prob.loc[boost.index].values, boost.values, atol=1e-12)
 
-
-def test_large_models_score_in_batches(spark, monkeypatch):
-    nodes = tiny_nodes(spark)
-    ens = TR.ensemble_from_nodes(nodes, ["a", "b"], "forest")
-    rows = spark.createDataFrame([(i, i / 3.0, (7 - i) / 2.0, f"s{i}") for i in range(8)],
-                                 "row_id long, a double, b double, site string")
-    small = TR.scored(rows, ens, carry=["site"]).toPandas().sort_values("row_id")
-    monkeypatch.setattr(TR, "EXPRESSION_NODES", 0)
-    large = TR.scored(rows, ens, carry=["site"]).toPandas().sort_values("row_id")
-    assert list(large.columns) == ["row_id", "site", "score"]
-    assert (small["site"].values == large["site"].values).all()
-    np.testing.assert_allclose(small["score"].values, large["score"].values, atol=0)
