@@ -25,7 +25,7 @@ from riskframe.session import new_run_dir, write_table
 BUCKETS = 1 << 14
 #: Good documents from which the target model is counted, at most.
 TARGET_DOCS = 20_000
-#: N-grams per bucket that the target model borrows from the corpus's, so that few
+#: N-grams per bucket in use that the target model borrows from the corpus's, so that few
 #: good documents don't make every word that they lack count against a text.
 BORROWED = 30
 #: Log weight below which a document counts as not wanted; the sample is as large
@@ -95,13 +95,16 @@ def fit_log_ratios(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", tex
         F.col(text_col).alias("text"), F.col("good_id").isNotNull().alias("is_target"))
     counted = marked.mapInArrow(count, "bucket long, raw long, target long").groupBy("bucket").agg(
         F.sum("raw").alias("raw"), F.sum("target").alias("target"))
-    raw, target = np.ones(BUCKETS), np.zeros(BUCKETS)
+    raw, target = np.zeros(BUCKETS), np.zeros(BUCKETS)
     for r in counted.collect():  # at most BUCKETS rows
         raw[r.bucket] += r.raw
         target[r.bucket] += r.target
-    raw /= raw.sum()
-    target += BORROWED * BUCKETS * raw
-    return np.log(target / target.sum()) - np.log(raw)
+    used = raw > 0
+    share = raw[used] / raw.sum()
+    smoothed = target[used] + BORROWED * used.sum() * share
+    ratios = np.zeros(BUCKETS)
+    ratios[used] = np.log(smoothed / smoothed.sum()) - np.log(share)
+    return ratios
 
 
 def gumbel(*keys: Column | str, seed: int) -> Column:
