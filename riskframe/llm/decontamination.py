@@ -2,9 +2,10 @@
 
 Passages of the corpus and benchmark items are TF-IDF vectors over the
 benchmark's words. A distributed randomised SVD finds the corpus's latent space,
-in which passages near an item become candidates. A candidate counts when the
-item's words appear in it in order (longest common subsequence), and those of its
-answer too.
+in which passages near an item become candidates. So do passages that hold a run
+of words from the item, which finds verbatim items however common they are. A
+candidate counts when the item's words appear in it in order (longest common
+subsequence), and those of its answer too.
 """
 
 from __future__ import annotations
@@ -25,8 +26,8 @@ from riskframe.session import new_run_dir, write_table
 HALF = 32
 #: Dimensions of the latent space.
 RANK = 96
-#: Words in more than this share of passages take no part in the latent space.
-COMMON_SHARE = 0.01
+#: Successive words of an item that make a passage a candidate; shorter items count as a whole.
+RUN_WORDS = 8
 #: Least cosine of a candidate, and least shares of the item's and the answer's words found in order.
 NEAR, COVERED, ANSWERED = 0.4, 0.7, 0.5
 #: Benchmark items compared at a time, which bounds what each task holds.
@@ -59,7 +60,7 @@ class Benchmark:
     def __init__(self, items: list[tuple]):
         split = [(i, words_of(t), words_of(a)) for i, t, a in items]
         self.number = {w: n for n, w in enumerate(sorted({w for _, t, a in split for w in t + a}), 1)}
-        self.ids, self.words, self.answers = [], [], []
+        self.ids, self.words, self.answers, self.texts = [], [], [], []
         for item_id, text, answer in split:
             if text or answer:
                 self.ids.append(item_id)
@@ -67,6 +68,7 @@ class Benchmark:
                 # without an answer of its own, an item's last quarter stands for it
                 own = [self.number[w] for w in answer or text[-(-len(text) * 3 // 4):] or text]
                 self.answers.append(np.array(own))
+                self.texts.append(np.array([self.number[w] for w in text or answer]))
 
     def vectors(self, weight: np.ndarray) -> np.ndarray:
         out = np.zeros((len(self.words), len(weight)))
@@ -75,6 +77,46 @@ class Benchmark:
         return out
 
 
+def run_hashes(codes: np.ndarray, size: int) -> np.ndarray:
+    """Hash of every ``size`` successive words."""
+    out = np.zeros(max(0, len(codes) - size + 1), np.uint64)
+    for i in range(size):
+        out = (out ^ codes[i:i + len(out)].astype(np.uint64)) * np.uint64(0x9E3779B97F4A7C15)
+        out ^= out >> np.uint64(32)
+    return out
+
+
+class Runs:
+    """Finds the items' rarest runs of words. A text that holds an item verbatim holds its run."""
+
+    def __init__(self, texts: list[np.ndarray], weight: np.ndarray):
+        found: dict[int, list[tuple[int, int]]] = {}
+        for item, words in enumerate(texts):
+            size = min(RUN_WORDS, len(words))
+            start = int(np.convolve(weight[words], np.ones(size), "valid").argmax())
+            found.setdefault(size, []).append((int(run_hashes(words[start:start + size], size)[0]), item))
+        self.by_size = {size: (np.array([h for h, _ in sorted(runs)], np.uint64), np.array([i for _, i in sorted(runs)]))
+                        for size, runs in found.items()}
+
+    def __call__(self, codes: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Text number, first word and item of each run in the texts."""
+        flat = np.concatenate([*codes, np.zeros(0, np.int32)])
+        sizes = np.array([len(c) for c in codes], np.int64)
+        ends = np.cumsum(sizes)
+        out = [np.zeros((3, 0), np.int64)]
+        for size, (hashes, items) in self.by_size.items():
+            here = run_hashes(flat, size)
+            at = np.flatnonzero(np.isin(here, hashes))
+            text = np.searchsorted(ends, at, "right")
+            inside = at + size <= ends[text]
+            at, text = at[inside], text[inside]
+            low, high = np.searchsorted(hashes, here[at]), np.searchsorted(hashes, here[at], "right")
+            n = high - low
+            item = items[np.arange(n.sum()) - np.repeat(np.cumsum(n) - n - low, n)]
+            out.append(np.stack([np.repeat(text, n), np.repeat(at - (ends - sizes)[text], n), item]))
+        return tuple(np.concatenate(out, axis=1))
+
+
 def parts_of(codes: list[np.ndarray], weight: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Distinct weighted words of every ``size`` words of each text: (part, word), and each text's first part."""
     parts = np.array([-(-len(c) // size) for c in codes])
@@ -96,7 +138,7 @@ def row_sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
 
 
 def word_weights(coded: DataFrame, words: int) -> np.ndarray:
-    """Inverse document frequency of each benchmark word over all passages; 0 for common ones."""
+    """Inverse document frequency of each benchmark word over all passages."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         found, passages, every = np.zeros(words + 1, np.int64), 0, np.ones(words + 1)
@@ -114,8 +156,6 @@ def word_weights(coded: DataFrame, words: int) -> np.ndarray:
         df[r.word] = r.n
     passages = df[0]
     weight = np.log((passages + 1) / (df + 1)) + 1
-    if passages >= 1 / COMMON_SHARE ** 2:
-        weight[df > COMMON_SHARE * passages] = 0
     weight[0] = 0
     return weight
 
@@ -219,6 +259,7 @@ def search(coded: DataFrame, own: Benchmark, item_type: str) -> DataFrame:
     near_items = items @ basis
     near_items = (near_items / np.maximum(np.linalg.norm(near_items, axis=1, keepdims=True), 1e-12)).astype(np.float32)
     project, longest = basis * weight[:, None].astype(np.float32), max(map(len, own.words))
+    runs = Runs(own.texts, weight)
     id_type = coded.schema["id"].dataType.simpleString()
 
     def look(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -231,11 +272,17 @@ def search(coded: DataFrame, own: Benchmark, item_type: str) -> DataFrame:
             joined = np.flatnonzero(of[:-1] == of[1:])
             passages[joined] += halves[joined + 1]
             norm = np.linalg.norm(passages, axis=1)
-            some = np.flatnonzero(norm > 1e-6)
-            cosines = (passages[some] / norm[some, None]) @ near_items.T
+            text_of_run, start, item_of_run = runs(codes)
+            holds = first[text_of_run] + start // HALF
+            use = norm > 1e-6
+            use[holds] = True
+            some = np.flatnonzero(use)
+            cosines = (passages[some] / np.maximum(norm[some, None], 1e-6)) @ near_items.T
+            candidates = cosines >= NEAR
+            candidates[np.searchsorted(some, holds), item_of_run] = True
             best: dict[tuple[int, int], tuple] = {}
             last, there = -1, np.zeros(len(weight), bool)
-            for i, item in zip(*(x.tolist() for x in np.nonzero(cosines >= NEAR))):
+            for i, item in zip(*(x.tolist() for x in np.nonzero(candidates))):
                 words = own.words[item]
                 if i != last:
                     last, passage, text = i, int(some[i]), int(of[some[i]])

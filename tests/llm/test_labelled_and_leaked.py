@@ -88,6 +88,22 @@ def test_leaks_are_found_also_when_reworded(spark):
     assert clean.count() == 0 and dc.find_leaks(df.limit(0), benchmark).count() == 0
 
 
+def test_an_item_that_many_passages_hold_is_found_in_each(spark):
+    rng, words = random.Random(6), common_words()
+    item = " ".join(rng.choices(words, k=20))
+    texts = [" ".join(rng.choices(words, k=30)) + (f" {item}" if i % 40 == 0 else "") for i in range(12_000)]
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = dc.find_leaks(df, spark.createDataFrame([(1, item)], "item_id long, text string")).collect()
+    assert sorted(r.doc_id for r in got) == list(range(0, 12_000, 40))
+
+
+def test_runs_of_words_are_found_within_texts_only():
+    runs = dc.Runs([np.arange(1, 13), np.array([3, 4])], np.ones(20))
+    texts = [np.array(t, np.int32) for t in ([0, *range(1, 13)], [], [3], [4, 3, 4], list(range(1, 8)), [8, 9])]
+    assert sorted(zip(*(x.tolist() for x in runs(texts)))) == [(0, 1, 0), (0, 3, 1), (3, 1, 1), (4, 2, 1)]
+    assert [len(x) for x in runs([])] == [0, 0, 0]
+
+
 def test_stage_drops_leaked_documents(spark, sf001):
     docs = spark.read.parquet(f"{sf001}/documents.parquet")
     leaks = {r.doc_id for r in dc.document_leaks(spark, sf001).collect()}
