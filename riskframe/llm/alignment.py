@@ -12,30 +12,30 @@ of one vocabulary stands for which of the other.
 
 from __future__ import annotations
 
-import re
+import json
 from collections.abc import Iterator
 from hashlib import sha256
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
 from riskframe.llm.corpus import read_corpus, slices, tokenizer_file
-from riskframe.llm.pieces import SPACE, encode_words, load_model
+from riskframe.llm.pieces import SPACE, load_model
 from riskframe.session import new_run_dir, write_table
 
-#: Entries kept in a task's cache before it is emptied.
-CACHE_WORDS = 150_000
+#: Rows handed to Python at a time; token ids take much more memory than their text.
+SLICE_ROWS = 64
 #: Linked pairs with at least this share of all links go to every task: at most 1 / share of them.
 FREQUENT_SHARE = 1 / 500_000
 #: Different pairs that a task counts before it hands them on.
 COUNTED_PAIRS = 1_000_000
 
-#: A space behind other than white space; no token of either vocabulary lies across its beginning.
-_CHUNK = re.compile(r"(?<=\S)(?= )")
+#: How the byte-level tokenizer splits a text before it merges bytes.
+SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 
 def byte_alphabet() -> dict[str, int]:
@@ -48,13 +48,13 @@ def byte_alphabet() -> dict[str, int]:
 class Aligned(NamedTuple):
     """Token ids of a text by both tokenizers, and the number of tokens up to each group's end."""
 
-    a: list[int]
-    b: list[int]
-    a_ends: list[int]
-    b_ends: list[int]
+    a: np.ndarray
+    b: np.ndarray
+    a_ends: np.ndarray
+    b_ends: np.ndarray
 
 
-NO_TOKENS = Aligned([], [], [], [])
+NO_TOKENS = Aligned(*[np.zeros(0, np.int32)] * 4)
 
 
 def group_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
@@ -90,44 +90,49 @@ def group_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     return a_ends, b_ends
 
 
+def byte_level_encoder(tokenizer: bytes) -> tiktoken.Encoding:
+    """The byte-level tokenizer of a JSON file, without its special tokens.
+
+    Ids rise in the order of merges, so they serve as ranks.
+    """
+    content, alphabet = json.loads(tokenizer), byte_alphabet()
+    if content["model"]["type"] != "BPE" or content["pre_tokenizer"]["type"] != "ByteLevel" or content["normalizer"]:
+        raise ValueError("the first tokenizer must be a byte-level one without normalization")
+    special = {t["content"] for t in content["added_tokens"]}
+    ranks = {bytes(alphabet[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
+    return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
+
+
 class Aligner:
-    """Encodes texts with a byte-level and a SentencePiece tokenizer, through a cache, and aligns them.
+    """Encodes texts with a byte-level and a SentencePiece tokenizer and aligns their tokens.
 
     The first one gets a space before the text, as the second one puts one there.
     """
 
     def __init__(self, byte_level: bytes, model: bytes):
-        self.tokenizer, self.sp = Tokenizer.from_str(byte_level.decode()), load_model(model)
-        self.tokenizer.encode_special_tokens = True  # their strings in a text are ordinary text
-        alphabet = byte_alphabet()
-        self.a_bytes = {i: bytes(alphabet[c] for c in t) for t, i in self.tokenizer.get_vocab(False).items()
-                        if alphabet.keys() >= set(t)}
+        self.encoder, self.sp = byte_level_encoder(byte_level), load_model(model)
+        self.a_bytes = [b""] * (self.encoder.max_token_value + 1)
+        for raw, i in self.encoder._mergeable_ranks.items():
+            self.a_bytes[i] = raw
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.sp.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(map(self.sp.id_to_piece, range(self.sp.get_piece_size())))]
-        self.known: dict[str, tuple | None] = {}
-
-    def learn(self, chunks: list[str]) -> None:
-        """Encode chunks that begin with a space; None marks those that do not come back from their tokens."""
-        encoded = self.tokenizer.encode_batch_fast(chunks, add_special_tokens=False)
-        for chunk, first, b in zip(chunks, encoded, encode_words(self.sp, [c[1:] for c in chunks])):
-            a, raw = first.ids, chunk.encode()
-            a_parts, b_parts = [self.a_bytes[t] for t in a], [self.b_bytes[t] for t in b]
-            same = b"".join(a_parts) == raw == b"".join(b_parts)
-            self.known[chunk] = (a, b, [len(p) for p in a_parts], [len(p) for p in b_parts]) if same else None
-
-    def align(self, texts: list[str | None]) -> Iterator[Aligned]:
-        split = [_CHUNK.split(" " + t) if t else [] for t in texts]
-        new = set().union(*split)
-        if len(self.known) + len(new) > CACHE_WORDS:
-            self.known.clear()
-        self.learn(list(new.difference(self.known)))
-        for chunks in split:
-            found = [self.known[c] for c in chunks]
-            if not found or None in found:
-                yield NO_TOKENS
-                continue
-            a, b, a_sizes, b_sizes = ([x for part in column for x in part] for column in zip(*found))
-            yield Aligned(a, b, *group_ends(np.cumsum(a_sizes).tolist(), np.cumsum(b_sizes).tolist()))
+        self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
+
+    def align(self, text: str | None) -> Aligned:
+        if not text:
+            return NO_TOKENS
+        a, b, raw = self.encoder.encode_ordinary(" " + text), self.sp.encode(text), (" " + text).encode()
+        if not b"".join(map(self.a_bytes.__getitem__, a)) == raw == b"".join(map(self.b_bytes.__getitem__, b)):
+            return NO_TOKENS
+        a, b = np.array(a, np.int32), np.array(b, np.int32)
+        ends = group_ends(np.cumsum(self.a_sizes[a]).tolist(), np.cumsum(self.b_sizes[b]).tolist())
+        return Aligned(a, b, *(np.array(e, np.int32) for e in ends))
+
+
+def int_lists(values: list[np.ndarray]) -> pa.ListArray:
+    """Arrays of integers as one Arrow column of lists."""
+    ends = np.cumsum([0] + [len(v) for v in values], dtype=np.int32)
+    return pa.ListArray.from_arrays(ends, np.concatenate([*values, np.zeros(0, np.int32)]).astype(np.int32))
 
 
 def align_tokens(docs: DataFrame, byte_level: bytes, model: bytes, id_col: str = "doc_id",
@@ -142,24 +147,35 @@ def align_tokens(docs: DataFrame, byte_level: bytes, model: bytes, id_col: str =
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_level, model)
-        for part in slices(batches):
-            columns = zip(*aligner.align(part.column(1).to_pylist()))
-            yield pa.RecordBatch.from_arrays(
-                [part.column(0), *(pa.array(c, pa.list_(pa.int32())) for c in columns)], ["id", *Aligned._fields])
+        for part in slices(batches, SLICE_ROWS):
+            found = map(aligner.align, part.column(1).to_pylist())
+            yield pa.RecordBatch.from_arrays([part.column(0), *map(int_lists, zip(*found))], ["id", *Aligned._fields])
 
     ints = ", ".join(f"{f} array<int>" for f in Aligned._fields)
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         run, f"id {docs.schema[id_col].dataType.simpleString()}, {ints}").withColumnRenamed("id", id_col)
 
 
-def spelled_groups(found: Aligned, names: list[str]) -> str:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3``."""
-    a, b = [names[t] for t in found.a], [names[t] for t in found.b]
-    groups, i, j = [], 0, 0
-    for m, n in zip(found.a_ends, found.b_ends):
-        groups.append(f"{a[i]}|{b[j]}" if m == i + 1 and n == j + 1 else f"{','.join(a[i:m])}|{','.join(b[j:n])}")
-        i, j = m, n
-    return ";".join(groups)
+def spelled_ids(n: int) -> list[bytes]:
+    """Numbers below ``n``, each with a comma, a bar and a semicolon behind it."""
+    return [b"%d%c" % (i, end) for i in range(n) for end in b",|;"]
+
+
+def spelled_groups(found: Aligned, names: list[bytes]) -> bytes:
+    """Groups as text: ``a1,a2|b1;a3|b2,b3``.
+
+    All tokens are put in the order in which they are written: behind a token of the
+    first row's group stand as many of the second row as its earlier groups have.
+    """
+    a, b, a_ends, b_ends = found
+    codes = np.zeros(len(a) + len(b), np.int64)
+    a_codes, b_codes = a * 3, b * 3
+    a_codes[a_ends - 1] += 1
+    b_codes[b_ends - 1] += 2
+    a_sizes, b_sizes = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
+    codes[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = a_codes
+    codes[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = b_codes
+    return b"".join(map(names.__getitem__, codes.tolist()))[:-1]
 
 
 def linked_pairs(docs: DataFrame, byte_level: bytes, model: bytes, id_col: str, text_col: str) -> DataFrame:
@@ -167,16 +183,13 @@ def linked_pairs(docs: DataFrame, byte_level: bytes, model: bytes, id_col: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_level, model)
-        names = [str(i) for i in range(max(len(aligner.b_bytes), max(aligner.a_bytes) + 1))]
-        for part in slices(batches):
-            found = list(aligner.align(part.column(1).to_pylist()))
-            ends = np.cumsum([0] + [len(f.a_ends) for f in found], dtype=np.int32)
-            a = np.array([f.a[m - 1] for f in found for m in f.a_ends], np.int32)
-            b = np.array([f.b[n - 1] for f in found for n in f.b_ends], np.int32)
-            digests = [sha256(spelled_groups(f, names).encode()).hexdigest() if f.a else "" for f in found]
+        names = spelled_ids(max(len(aligner.a_bytes), len(aligner.b_bytes)))
+        for part in slices(batches, SLICE_ROWS):
+            found = list(map(aligner.align, part.column(1).to_pylist()))
+            digests = [sha256(spelled_groups(f, names)).hexdigest() if len(f.a) else "" for f in found]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), *(pa.array([len(f[k]) for f in found], pa.int64()) for k in range(3)),
-                 pa.array(digests), pa.ListArray.from_arrays(ends, a), pa.ListArray.from_arrays(ends, b)],
+                [part.column(0), *(pa.array([len(f[k]) for f in found], pa.int64()) for k in range(3)), pa.array(digests),
+                 int_lists([f.a[f.a_ends - 1] for f in found]), int_lists([f.b[f.b_ends - 1] for f in found])],
                 ["id", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(

@@ -40,7 +40,7 @@ def plain(text):
 @given(st.text(max_size=30) | st.text(alphabet="ab \n\t\x1c▁.'é́<|0s　", max_size=40))
 @settings(max_examples=500, deadline=None)
 def test_alignment_equals_a_plain_search(text):
-    assert tuple(next(ALIGNER.align([text]))) == (plain(text) or ([], [], [], []))
+    assert tuple(x.tolist() for x in ALIGNER.align(text)) == (plain(text) or ([], [], [], []))
 
 
 @given(st.lists(st.integers(0, 60), max_size=40), st.lists(st.integers(0, 60), max_size=40), st.integers(0, 300))
