@@ -194,7 +194,8 @@ def fit_judge(labelled: DataFrame) -> np.ndarray | None:
         return pd.DataFrame({"weights": [weights.tobytes()], "scores": [np.concatenate(found).tolist()],
                              "good": [rows.good[own].tolist()]})
 
-    models = parts.groupBy("model").applyInPandas(fit, "weights binary, scores array<double>, good array<int>").collect()
+    # Each model learns in a task of its own.
+    models = parts.repartition(4 * MODELS, "model").groupBy("model").applyInPandas(fit, "weights binary, scores array<double>, good array<int>").collect()
     scores, good = (np.array([x for m in models for x in m[k]]) for k in ("scores", "good"))
     if len(set(good)) < 2:
         return None
