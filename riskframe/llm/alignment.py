@@ -64,29 +64,31 @@ def group_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
     """
     a_ends: list[int] = []
     b_ends: list[int] = []
-    i = j = 0
-    while i < len(a):
-        if a[i] == b[j]:
-            step = run = 1
-            while a[i + run:i + run + step] == b[j + run:j + run + step] and i + run < len(a):
-                run, step = run + step, 2 * step
-            while step:
-                if i + run + step <= len(a) and a[i + run:i + run + step] == b[j + run:j + run + step]:
-                    run += step
+    i, shift, n = 0, 0, len(a)
+    while i < n:
+        if a[i] == b[i + shift]:
+            end, step = i + 1, 4
+            while end + step <= n and a[end:end + step] == b[end + shift:end + shift + step]:
+                end, step = end + step, 2 * step
+            while step > 4:  # the run ends within the last step
                 step //= 2
-            run = min(run, len(a) - i)
-            a_ends.extend(range(i + 1, i + run + 1))
-            b_ends.extend(range(j + 1, j + run + 1))
-            i, j = i + run, j + run
+                if end + step <= n and a[end:end + step] == b[end + shift:end + shift + step]:
+                    end += step
+            while end < n and a[end] == b[end + shift]:
+                end += 1
+            a_ends.extend(range(i + 1, end + 1))
+            b_ends.extend(range(i + shift + 1, end + shift + 1))
+            i = end
         else:
+            j = i + shift
             while a[i] != b[j]:
                 if a[i] < b[j]:
                     i += 1
                 else:
                     j += 1
-            i, j = i + 1, j + 1
+            i, shift = i + 1, j - i
             a_ends.append(i)
-            b_ends.append(j)
+            b_ends.append(j + 1)
     return a_ends, b_ends
 
 
@@ -100,6 +102,8 @@ def byte_level_encoder(tokenizer: bytes) -> tiktoken.Encoding:
         raise ValueError("the first tokenizer must be a byte-level one without normalization")
     special = {t["content"] for t in content["added_tokens"]}
     ranks = {bytes(alphabet[c] for c in t): i for t, i in content["model"]["vocab"].items() if t not in special}
+    if any(bytes([b]) not in ranks for b in range(256)):
+        raise ValueError("the byte-level vocabulary must hold every byte, so that no text is lost")
     return tiktoken.Encoding("byte-level", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens={})
 
 
@@ -111,18 +115,18 @@ class Aligner:
 
     def __init__(self, byte_level: bytes, model: bytes):
         self.encoder, self.sp = byte_level_encoder(byte_level), load_model(model)
-        self.a_bytes = [b""] * (self.encoder.max_token_value + 1)
-        for raw, i in self.encoder._mergeable_ranks.items():
-            self.a_bytes[i] = raw
         self.b_bytes = [bytes([int(p[3:-1], 16)]) if self.sp.is_byte(i) else p.replace(SPACE, " ").encode()
                         for i, p in enumerate(map(self.sp.id_to_piece, range(self.sp.get_piece_size())))]
-        self.a_sizes, self.b_sizes = (np.array([len(t) for t in table]) for table in (self.a_bytes, self.b_bytes))
+        self.b_sizes = np.array([len(t) for t in self.b_bytes])
+        self.a_sizes = np.zeros(self.encoder.max_token_value + 1, np.int64)
+        for token in self.encoder.token_byte_values():
+            self.a_sizes[self.encoder.encode_single_token(token)] = len(token)
 
     def align(self, text: str | None) -> Aligned:
         if not text:
             return NO_TOKENS
         a, b, raw = self.encoder.encode_ordinary(" " + text), self.sp.encode(text), (" " + text).encode()
-        if not b"".join(map(self.a_bytes.__getitem__, a)) == raw == b"".join(map(self.b_bytes.__getitem__, b)):
+        if b"".join(map(self.b_bytes.__getitem__, b)) != raw:  # the other one never loses a byte
             return NO_TOKENS
         a, b = np.array(a, np.int32), np.array(b, np.int32)
         ends = group_ends(np.cumsum(self.a_sizes[a]).tolist(), np.cumsum(self.b_sizes[b]).tolist())
@@ -183,7 +187,7 @@ def linked_pairs(docs: DataFrame, byte_level: bytes, model: bytes, id_col: str,
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_level, model)
-        names = spelled_ids(max(len(aligner.a_bytes), len(aligner.b_bytes)))
+        names = spelled_ids(max(len(aligner.a_sizes), len(aligner.b_sizes)))
         for part in slices(batches, SLICE_ROWS):
             found = list(map(aligner.align, part.column(1).to_pylist()))
             digests = [sha256(spelled_groups(f, names)).hexdigest() if len(f.a) else "" for f in found]
