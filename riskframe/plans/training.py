@@ -86,7 +86,8 @@ def load_model(spark: SparkSession, data_dir: str, path: str | None = None) -> D
 
 # ---------------------------------------------------------------- baseline job
 
-def _scored(model, df: DataFrame, cols, name: str) -> DataFrame:
+def scored_by(model, df: DataFrame, cols, name: str) -> DataFrame:
+    """Test scores of an MLlib model, with label and predicted class."""
     s = L.class1_probability(model, df, cols, keep=("row_id", S.LABEL))
     return s.select(
         "row_id", F.lit(name).alias("model_name"), "score", F.col(S.LABEL).alias("label"),
@@ -115,7 +116,7 @@ def train_baseline_models(spark: SparkSession, data_dir: str) -> DataFrame:
     logistic = L.fit_logistic(weighted.select("row_id", S.LABEL, "weight", *SCALED), SCALED)
     forest = train_forest(train, f"{run}/forest")
     scored = write_table(
-        _scored(logistic, test, SCALED, LOGISTIC).unionByName(_scored(forest, test, S.FEATURES, FOREST)),
+        scored_by(logistic, test, SCALED, LOGISTIC).unionByName(scored_by(forest, test, S.FEATURES, FOREST)),
         f"{run}/test_scores",
     )
     write_table(M.confusion_matrix(scored, ["model_name"]), f"{run}/confusion")
@@ -192,7 +193,7 @@ def positive_weights(train: DataFrame) -> DataFrame:
 def train_booster(spark: SparkSession, train: DataFrame, store: str,
                   params: B.BoostParams | None = None) -> DataFrame:
     """Fit the booster on scaled training columns; return its node table (features by name)."""
-    trees, _ = B.fit_boosted(positive_weights(train), SCALED, store, params=params)
+    trees = B.fit_boosted(positive_weights(train), SCALED, store, params=params)
     return B.node_table(spark, trees, S.FEATURES)
 
 

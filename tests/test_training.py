@@ -50,7 +50,7 @@ def test_booster_laws(spark, tmp_path):
     )
     params = B.BoostParams(trees=6, max_depth=2, learning_rate=0.3, row_sample=1.0, column_sample=1.0,
                            min_child_hessian=1.0, min_gain=0.0, leaf_penalty=1.0)
-    trees, _ = B.fit_boosted(df, ["f0", "f1", "f2"], str(tmp_path / "b"), weight=None, params=params)
+    trees = B.fit_boosted(df, ["f0", "f1", "f2"], str(tmp_path / "b"), weight=None, params=params)
     table = B.node_table(spark, trees, ["f0", "f1", "f2"])
     nodes = table.toPandas()
     for _, t in nodes.groupby("tree"):
@@ -95,10 +95,74 @@ def test_rows_train_and_score_on_the_same_side(spark, tmp_path):
     x = np.arange(900) % 300 / 7.0
     rows = [(i, float(v), int(v > 20.0)) for i, v in enumerate(x)]
     params = B.BoostParams(trees=1, max_depth=3, row_sample=1.0, column_sample=1.0)
-    trees, _ = B.fit_boosted(spark.createDataFrame(rows, "row_id long, x double, label int"), ["x"],
+    trees = B.fit_boosted(spark.createDataFrame(rows, "row_id long, x double, label int"), ["x"],
                              str(tmp_path / "b"), weight=None, params=params)
     tree = trees[0]
     assert tree.feature[0] == 0
     for node, f in enumerate(tree.feature):
         if node == 0 and f >= 0:  # at margin 0 every row's hessian is a quarter
             assert tree.cover[tree.left[node]] == 0.25 * (x <= tree.threshold[node]).sum()
+
+
+@pytest.mark.parametrize("in_passes", [False, True])
+def test_boosters_trained_together_equal_those_trained_alone(spark, tmp_path, monkeypatch, in_passes):
+    monkeypatch.setattr(B, "SAVE_EVERY", 2)
+    rng = np.random.default_rng(8)
+    x = np.round(rng.normal(size=(600, 3)), 1)
+    y = (x[:, 0] - x[:, 2] ** 2 + rng.normal(scale=0.4, size=600) > -0.5).astype(int)
+    rows = spark.createDataFrame(
+        [(i, *map(float, r), int(t), float(1.0 + 0.3 * t), i % 3) for i, (r, t) in enumerate(zip(x, y))],
+        "row_id long, f0 double, f1 double, f2 double, label int, weight double, fold int")
+    boosters = [B.Booster(B.BoostParams(trees=5, max_depth=3, min_child_hessian=1.0), left_out=0),
+                B.Booster(B.BoostParams(trees=3, max_depth=2, learning_rate=0.3), left_out=2),
+                B.Booster(B.BoostParams(trees=4, max_depth=4, column_sample=0.6, row_sample=0.5, min_gain=0.0))]
+    columns = ["f0", "f1", "f2"]
+    alone = [B.fit_boosters(rows, columns, str(tmp_path / f"{i}"), [b], fold="fold")[0] for i, b in enumerate(boosters)]
+    monkeypatch.setattr(B, "LOCAL_ROWS", 0 if in_passes else 1_000)
+    together = B.fit_boosters(rows.repartition(5), columns, str(tmp_path / "all"), boosters, fold="fold")
+    assert [len(t.trees) for t in together] == [5, 3, 4]
+    assert repr(together) == repr(alone)
+    left_out = (np.arange(600) % 3 == 0) & (y == 1)
+    nodes = B.node_table(spark, together[0].trees, columns)
+    found = TR.probability(TR.ensemble_from_nodes(nodes, columns, "boosted", 0.0), x) >= 0.5
+    assert (together[0].hits, together[0].positives) == (found[left_out].sum(), left_out.sum())
+
+
+def plain_booster(x, y, w, p):
+    """Margins after exhaustive split search over all midpoint-free thresholds, without sampling."""
+    margins = np.zeros(len(y))
+    for _ in range(p.trees):
+        q = 1 / (1 + np.exp(-margins))
+        g, h = w * (q - y), w * q * (1 - q)
+
+        def score(rows):
+            return g[rows].sum() ** 2 / (h[rows].sum() + p.leaf_penalty)
+
+        def grow(rows, depth):
+            best = (p.min_gain, None)
+            for f in range(x.shape[1] if depth < p.max_depth else 0):
+                for t in np.unique(x[rows, f])[:-1]:
+                    left, right = rows & (x[:, f] <= t), rows & (x[:, f] > t)
+                    gain = score(left) + score(right) - score(rows)
+                    if min(h[left].sum(), h[right].sum()) >= p.min_child_hessian and gain > best[0] + 1e-9:
+                        best = (gain, (left, right))
+            if best[1]:
+                for side in best[1]:
+                    grow(side, depth + 1)
+            else:
+                margins[rows] -= p.learning_rate * g[rows].sum() / (h[rows].sum() + p.leaf_penalty)
+
+        grow(np.ones(len(y), bool), 0)
+    return margins
+
+
+def test_booster_equals_exhaustive_search(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    x, w = np.round(rng.normal(size=(300, 2)), 1), rng.choice([1.0, 1.5], 300)
+    y = (x.sum(axis=1) + rng.normal(scale=0.5, size=300) > 0).astype(int)
+    rows = spark.createDataFrame([(i, *map(float, r), int(t), float(v)) for i, (r, t, v) in enumerate(zip(x, y, w))],
+                                 "row_id long, f0 double, f1 double, label int, weight double")
+    p = B.BoostParams(trees=4, max_depth=3, learning_rate=0.3, row_sample=1.0, column_sample=1.0)
+    trees = B.fit_boosted(rows, ["f0", "f1"], str(tmp_path / "b"), params=p)
+    ens = TR.ensemble_from_nodes(B.node_table(spark, trees, ["f0", "f1"]), ["f0", "f1"], "boosted", 0.0)
+    np.testing.assert_allclose(TR.probability(ens, x), 1 / (1 + np.exp(-plain_booster(x, y, w, p))), atol=1e-6)
