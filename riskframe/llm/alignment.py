@@ -19,6 +19,7 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -33,6 +34,8 @@ SLICE_ROWS = 64
 FREQUENT_SHARE = 1 / 500_000
 #: Different pairs that a task counts before it hands them on.
 COUNTED_PAIRS = 1_000_000
+#: Tokens whose spelling is put together at a time.
+SPELLED = 1_000_000
 
 #: How the byte-level tokenizer splits a text before it merges bytes.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -57,39 +60,39 @@ class Aligned(NamedTuple):
 NO_TOKENS = Aligned(*[np.zeros(0, np.int32)] * 4)
 
 
-def group_ends(a: list[int], b: list[int]) -> tuple[list[int], list[int]]:
+def group_ends(a: list[int], b: list[int]) -> tuple[np.ndarray, np.ndarray]:
     """Tokens up to the end of each group, in both rows, from the byte offsets at which tokens end.
 
     Both rows rise and have the same last offset.
     """
-    a_ends: list[int] = []
-    b_ends: list[int] = []
+    starts: list[int] = []
+    stops: list[int] = []
+    shifts: list[int] = []
     i, shift, n = 0, 0, len(a)
     while i < n:
-        if a[i] == b[i + shift]:
-            end, step = i + 1, 4
-            while end + step <= n and a[end:end + step] == b[end + shift:end + shift + step]:
-                end, step = end + step, 2 * step
-            while step > 4:  # the run ends within the last step
-                step //= 2
-                if end + step <= n and a[end:end + step] == b[end + shift:end + shift + step]:
-                    end += step
-            while end < n and a[end] == b[end + shift]:
-                end += 1
-            a_ends.extend(range(i + 1, end + 1))
-            b_ends.extend(range(i + shift + 1, end + shift + 1))
-            i = end
-        else:
-            j = i + shift
-            while a[i] != b[j]:
-                if a[i] < b[j]:
-                    i += 1
-                else:
-                    j += 1
-            i, shift = i + 1, j - i
-            a_ends.append(i)
-            b_ends.append(j + 1)
-    return a_ends, b_ends
+        j = i + shift
+        while a[i] != b[j]:  # an irregular group: look for its end, which sets the shift
+            if a[i] < b[j]:
+                i += 1
+            else:
+                j += 1
+        shift = j - i
+        end, step = i + 1, 4
+        while end + step <= n and a[end:end + step] == b[end + shift:end + shift + step]:
+            end, step = end + step, 2 * step
+        while step > 4:  # the run ends within the last step
+            step //= 2
+            if end + step <= n and a[end:end + step] == b[end + shift:end + shift + step]:
+                end += step
+        while end < n and a[end] == b[end + shift]:
+            end += 1
+        starts.append(i)
+        stops.append(end)
+        shifts.append(shift)
+        i = end
+    sizes = np.array(stops, np.int64) - starts
+    a_ends = np.arange(1, sizes.sum() + 1) + np.repeat(np.array(starts, np.int64) - np.cumsum(sizes) + sizes, sizes)
+    return a_ends, a_ends + np.repeat(np.array(shifts, np.int64), sizes)
 
 
 def byte_level_encoder(tokenizer: bytes) -> tiktoken.Encoding:
@@ -130,7 +133,7 @@ class Aligner:
             return NO_TOKENS
         a, b = np.array(a, np.int32), np.array(b, np.int32)
         ends = group_ends(np.cumsum(self.a_sizes[a]).tolist(), np.cumsum(self.b_sizes[b]).tolist())
-        return Aligned(a, b, *(np.array(e, np.int32) for e in ends))
+        return Aligned(a, b, *(e.astype(np.int32) for e in ends))
 
 
 def int_lists(values: list[np.ndarray]) -> pa.ListArray:
@@ -160,18 +163,21 @@ def align_tokens(docs: DataFrame, byte_level: bytes, model: bytes, id_col: str =
         run, f"id {docs.schema[id_col].dataType.simpleString()}, {ints}").withColumnRenamed("id", id_col)
 
 
-def spelled_ids(n: int) -> list[bytes]:
-    """Numbers below ``n``, each with a comma, a bar and a semicolon behind it."""
-    return [b"%d%c" % (i, end) for i in range(n) for end in b",|;"]
+def spelled_ids(n: int) -> np.ndarray:
+    """Numbers below ``n``, each with a comma, a bar and a semicolon behind it: a row of bytes each, filled with 0."""
+    names = np.array([b"%d%c" % (i, end) for i in range(n) for end in b",|;"])
+    return names.view(np.uint8).reshape(len(names), -1)
 
 
-def spelled_groups(found: Aligned, names: list[bytes]) -> bytes:
-    """Groups as text: ``a1,a2|b1;a3|b2,b3``.
+def digest_groups(found: Aligned, names: np.ndarray) -> str:
+    """SHA-256 of the groups as text, ``a1,a2|b1;a3|b2,b3``; empty without tokens.
 
     All tokens are put in the order in which they are written: behind a token of the
     first row's group stand as many of the second row as its earlier groups have.
     """
     a, b, a_ends, b_ends = found
+    if not len(a):
+        return ""
     codes = np.zeros(len(a) + len(b), np.int64)
     a_codes, b_codes = a * 3, b * 3
     a_codes[a_ends - 1] += 1
@@ -179,49 +185,67 @@ def spelled_groups(found: Aligned, names: list[bytes]) -> bytes:
     a_sizes, b_sizes = np.diff(a_ends, prepend=0), np.diff(b_ends, prepend=0)
     codes[np.arange(len(a)) + np.repeat(b_ends - b_sizes, a_sizes)] = a_codes
     codes[np.arange(len(b)) + np.repeat(a_ends, b_sizes)] = b_codes
-    return b"".join(map(names.__getitem__, codes.tolist()))[:-1]
+    digest = sha256()
+    for start in range(0, len(codes), SPELLED):
+        spelled = names[codes[start:start + SPELLED]].ravel()
+        written = spelled[spelled != 0].tobytes()
+        digest.update(written if start + SPELLED < len(codes) else written[:-1])
+    return digest.hexdigest()
 
 
-def linked_pairs(docs: DataFrame, byte_level: bytes, model: bytes, id_col: str, text_col: str) -> DataFrame:
-    """Per row: number of tokens and groups, a hash of the groups, and the linked pairs as a * 2^32 + b."""
+class PairCode(NamedTuple):
+    """How a linked pair is written as one number: the first id times ``count``, plus the second; packed as ``width``."""
+
+    count: int
+    width: type
+
+    @classmethod
+    def for_sizes(cls, a: int, b: int) -> "PairCode":
+        return cls(b, np.uint32 if a * b <= 1 << 32 else np.int64)
+
+    def pack(self, found: Aligned) -> bytes:
+        pairs = found.a[found.a_ends - 1].astype(np.int64) * self.count + found.b[found.b_ends - 1]
+        return pairs.astype(self.width).tobytes()
+
+    def unpack(self, column: pa.Array) -> np.ndarray:
+        """The pairs of several rows, one after the other."""
+        return np.frombuffer(b"".join(column.to_pylist()), self.width)
+
+
+def linked_pairs(docs: DataFrame, byte_level: bytes, model: bytes, code: PairCode, id_col: str,
+                 text_col: str) -> DataFrame:
+    """Per row: number of tokens and groups, a hash of the groups, and the packed linked pairs."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         aligner = Aligner(byte_level, model)
         names = spelled_ids(max(len(aligner.a_sizes), len(aligner.b_sizes)))
         for part in slices(batches, SLICE_ROWS):
             found = list(map(aligner.align, part.column(1).to_pylist()))
-            digests = [sha256(spelled_groups(f, names)).hexdigest() if len(f.a) else "" for f in found]
             yield pa.RecordBatch.from_arrays(
-                [part.column(0), *(pa.array([len(f[k]) for f in found], pa.int64()) for k in range(3)), pa.array(digests),
-                 int_lists([f.a[f.a_ends - 1] for f in found]), int_lists([f.b[f.b_ends - 1] for f in found])],
-                ["id", "n_a", "n_b", "n_groups", "groups_sha256", "a", "b"])
+                [part.column(0), *(pa.array([len(f[k]) for f in found], pa.int64()) for k in range(3)),
+                 pa.array([digest_groups(f, names) for f in found]), pa.array(map(code.pack, found), pa.binary())],
+                ["id", "n_a", "n_b", "n_groups", "groups_sha256", "pairs"])
 
     return docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text")).mapInArrow(
         run, f"id {docs.schema[id_col].dataType.simpleString()}, n_a long, n_b long, n_groups long, "
-             "groups_sha256 string, a array<int>, b array<int>")
-
-
-def pair_codes(part: pa.RecordBatch, first: int) -> np.ndarray:
-    """Both columns of token ids, from ``first`` on, as one number per link."""
-    a, b = (part.column(i).flatten().to_numpy().astype(np.int64) for i in (first, first + 1))
-    return a << 32 | b
+             "groups_sha256 string, pairs binary")
 
 
-def count_pairs(links: DataFrame) -> DataFrame:
+def count_pairs(links: DataFrame, code: PairCode) -> DataFrame:
     """How often each pair is linked: (pair, n). Tasks add up their own links first."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pairs, counts = np.zeros(0, np.int64), np.zeros(0, np.int64)
         for part in slices(batches, 16_384):
-            more, n = np.unique(pair_codes(part, 0), return_counts=True)
-            pairs, place = np.unique(np.concatenate([pairs, more]), return_inverse=True)
+            more, n = np.unique(code.unpack(part.column(0)), return_counts=True)
+            pairs, place = np.unique(np.concatenate([pairs, more.astype(np.int64)]), return_inverse=True)
             counts = np.bincount(place, np.concatenate([counts, n]), len(pairs)).astype(np.int64)
             if len(pairs) > COUNTED_PAIRS:
                 yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
                 pairs, counts = pairs[:0], counts[:0]
         yield pa.RecordBatch.from_arrays([pa.array(pairs), pa.array(counts)], ["pair", "n"])
 
-    return links.select("a", "b").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
+    return links.select("pairs").mapInArrow(run, "pair long, n long").groupBy("pair").agg(F.sum("n").alias("n"))
 
 
 def alignment_statistics(docs: DataFrame, byte_level: bytes, model: bytes, id_col: str = "doc_id",
@@ -237,10 +261,12 @@ def alignment_statistics(docs: DataFrame, byte_level: bytes, model: bytes, id_co
     Frequent pairs are looked up in every task. The others, of which each is rare, are joined.
     """
     run_dir = new_run_dir(docs.sparkSession, "alignment")
-    aligned = linked_pairs(docs, byte_level, model, id_col, text_col)
+    aligner = Aligner(byte_level, model)
+    code = PairCode.for_sizes(len(aligner.a_sizes), len(aligner.b_sizes))
+    aligned = linked_pairs(docs, byte_level, model, code, id_col, text_col)
     links = write_table(aligned.withColumn("row", F.monotonically_increasing_id()), f"{run_dir}/links")
-    counted = write_table(count_pairs(links), f"{run_dir}/pairs")
-    token = F.col("pair").bitwiseAND((1 << 32) - 1)
+    counted = write_table(count_pairs(links, code), f"{run_dir}/pairs")
+    token = F.col("pair") % code.count
     best = {r.b: r.n for r in counted.groupBy(token.alias("b")).agg(F.max("n").alias("n")).collect()}  # one per token
     total = counted.agg(F.sum("n")).first()[0] or 0
     frequent = counted.where(F.col("n") >= total * FREQUENT_SHARE).orderBy("pair").toPandas()
@@ -251,11 +277,12 @@ def alignment_statistics(docs: DataFrame, byte_level: bytes, model: bytes, id_co
     def look_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, counts, highest = table.value
         for part in slices(batches, 16_384):
-            pairs, sizes = pair_codes(part, 1), part.column(1).value_lengths().to_numpy()
+            pairs = code.unpack(part.column(1)).astype(np.int64)
+            sizes = pc.binary_length(part.column(1)).to_numpy() // np.dtype(code.width).itemsize
             place = np.minimum(np.searchsorted(known, pairs), max(len(known) - 1, 0))
             found = known[place] == pairs if len(known) else np.zeros(len(pairs), bool)
             n = np.where(found, counts[place], 0) if len(known) else np.zeros(len(pairs), np.int64)
-            is_best = found & (n == highest[pairs & 0xFFFFFFFF])
+            is_best = found & (n == highest[pairs % code.count])
             before = np.concatenate([[0], np.cumsum(sizes)])
 
             def per_row(values: np.ndarray) -> np.ndarray:
@@ -266,7 +293,7 @@ def alignment_statistics(docs: DataFrame, byte_level: bytes, model: bytes, id_co
                 [part.column(0), pa.array(per_row(is_best)), pa.array(per_row(n)), rare],
                 ["row", "n_best", "count_sum", "rare"])
 
-    common = write_table(links.select("row", "a", "b").mapInArrow(
+    common = write_table(links.select("row", "pairs").mapInArrow(
         look_up, "row long, n_best long, count_sum long, rare array<long>"), f"{run_dir}/common")
     tops = docs.sparkSession.createDataFrame(list(best.items()), "b long, top long")
     rare = common.select("row", F.explode("rare").alias("pair")).join(counted, "pair").join(
@@ -274,7 +301,7 @@ def alignment_statistics(docs: DataFrame, byte_level: bytes, model: bytes, id_co
     scores = common.select("row", "n_best", "count_sum").union(
         rare.select("row", (F.col("n") == F.col("top")).cast("long"), "n")).groupBy("row").agg(
         F.sum("n_best").alias("n_best"), F.sum("count_sum").alias("count_sum"))
-    return links.drop("a", "b").join(scores, "row").select(
+    return links.drop("pairs").join(scores, "row").select(
         F.col("id").alias(id_col), "n_a", "n_b", "n_groups", F.col("n_groups").alias("n_links"), "n_best", "count_sum",
         "groups_sha256")
 

@@ -47,7 +47,8 @@ def test_alignment_equals_a_plain_search(text):
 def test_groups_end_where_both_rows_do(a, b, run):
     a, b = (sorted({*x, *range(61, 62 + run)}) for x in (a, b))
     common = sorted(set(a) & set(b))
-    assert alignment.group_ends(a, b) == ([a.index(e) + 1 for e in common], [b.index(e) + 1 for e in common])
+    ends = [x.tolist() for x in alignment.group_ends(a, b)]
+    assert ends == [[a.index(e) + 1 for e in common], [b.index(e) + 1 for e in common]]
 
 
 # Made-up texts with the odd cases: nulls, repeats, special strings, unusual spaces, long runs.
@@ -55,9 +56,10 @@ TEXTS = ["", None, " ", "the cat sat", "the cat sat", "a▁b", "<|endoftext|> x<
          "x" * 3000, "unbelievable stories " * 2000]
 
 
-@pytest.mark.parametrize("share", [alignment.FREQUENT_SHARE, 0.01, 2])
-def test_statistics_equal_plain_counting(spark, monkeypatch, share):
+@pytest.mark.parametrize("share, spelled", [(alignment.FREQUENT_SHARE, 7), (0.01, 1), (2, alignment.SPELLED)])
+def test_statistics_equal_plain_counting(spark, monkeypatch, share, spelled):
     monkeypatch.setattr(alignment, "FREQUENT_SHARE", share)
+    monkeypatch.setattr(alignment, "SPELLED", spelled)
     docs = spark.createDataFrame([(i % 10, t, "x") for i, t in enumerate(TEXTS)], "doc_id int, text string, row string")
     got = alignment.alignment_statistics(docs.repartition(3), BYTE_LEVEL, PIECES).collect()
     found = [plain(t) for t in TEXTS]
