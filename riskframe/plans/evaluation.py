@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from riskframe.functions.columns import percent_text, predicted_class, risk_band as band_of
 from riskframe.operators import metrics as M
+from riskframe.operators.isotonic import apply_isotonic, fit_isotonic
 from riskframe.operators.versions import current_versions
 from riskframe.sources.tables import read_exams, read_risk_scores
 
@@ -111,6 +112,12 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.calibration(_labelled(spark, data_dir), MODEL)
 
 
+def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every stored score with the outcome rate that its model's scores stand for, their order kept."""
+    scores = read_risk_scores(spark, data_dir)
+    return apply_isotonic(scores.select("score_id", "model_name", "score"), fit_isotonic(scores))
+
+
 def risk_band(spark: SparkSession, data_dir: str) -> DataFrame:
     s = read_risk_scores(spark, data_dir)
     return s.select("score_id", "score", band_of(F.col("score")).alias("band"))

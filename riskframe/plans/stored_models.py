@@ -17,7 +17,9 @@ from pyspark.sql import functions as F
 from riskframe import schema as S
 from riskframe.functions.columns import short_decimal
 from riskframe.operators import clean as C
+from riskframe.operators import dependence as D
 from riskframe.operators import trees as TR
+from riskframe.session import new_run_dir, write_table
 from riskframe.sources.tables import read_exams, read_models, read_tree_nodes
 
 FOREST = "forest_v1"
@@ -126,6 +128,13 @@ def feature_impact(spark: SparkSession, data_dir: str) -> DataFrame:
     return attr.select("row_id", "feature", "value", "phi", place.alias("place"))
 
 
+def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Mean risk over all cleaned rows under each stored model, one feature set to each of its values."""
+    rows = write_table(C.clean_exams(read_exams(spark, data_dir)), f"{new_run_dir(spark, 'dependence')}/rows")
+    models = {name: stored(spark, data_dir, name) for name in model_names(spark, data_dir)}
+    return D.partial_dependence(rows, models, S.FEATURES)
+
+
 def explain_rows(rows: DataFrame, chosen: DataFrame, ens: TR.TreeEnsemble) -> DataFrame:
     """Base, contributions, margin and probability of the chosen rows.
 

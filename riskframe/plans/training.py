@@ -19,8 +19,11 @@ from riskframe.operators import learners as L
 from riskframe.operators import metrics as M
 from riskframe.operators import sampling as SP
 from riskframe.operators import trees as TR
+from riskframe.operators import unseen as U
+from riskframe.operators.clean import clean_exams as clean_rows
 from riskframe.plans import preparation as PR
 from riskframe.session import new_run_dir, report, write_table
+from riskframe.sources.tables import read_exams
 
 SCALED = [PR.SCALED_PREFIX + f for f in S.FEATURES]
 LOGISTIC = "logistic_regression"
@@ -45,6 +48,23 @@ def fit_logistic(spark: SparkSession, data_dir: str) -> DataFrame:
     return L.logistic_terms(spark, model, S.FEATURES)
 
 
+def validate_on_unseen_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per site, how well a logistic regression learnt from all other sites does there.
+
+    Accuracy, recall and ROC area are null where the other sites lack a class, and the
+    area also where the site itself has one class only.
+    """
+    run = new_run_dir(spark, "unseen_sites")
+    rows = write_table(clean_rows(read_exams(spark, data_dir), carry=["site"]), f"{run}/rows")
+    models = write_table(U.fit_without_each(rows, S.FEATURES, "site"), f"{run}/models")
+    scored = U.score_unseen(rows, models, S.FEATURES, "site").withColumn(
+        "predicted", predicted_class(F.col("score"), F.lit(LOGISTIC)))
+    sites = rows.groupBy("site").agg(
+        F.count("*").alias("rows"), F.count_if(F.col(S.LABEL) == 1).alias("positives"))
+    found = M.compare_models(scored, ["site"]).select("site", "accuracy", "recall", "auc")
+    return sites.join(found, "site", "left")
+
+
 # ---------------------------------------------------------------- forest
 
 def train_forest(train: DataFrame, path: str):
