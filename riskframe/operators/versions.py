@@ -26,16 +26,6 @@ def current_versions(exams: DataFrame, key: str = "exam_id", version: str = "loa
     return exams.groupBy(key).agg(*latest).select(*exams.columns)
 
 
-def merge_versions(stored: DataFrame, batch: DataFrame, key: str = "exam_id",
-                   version: str = "loaded_at") -> DataFrame:
-    """Merge a batch of loads into a stored current-version table.
-
-    A row replaces the stored version only if its version is greater, so merging
-    in any order, in any split, or twice, gives the same table.
-    """
-    return current_versions(stored.unionByName(batch), key, version)
-
-
 def copy_counts(exams: DataFrame) -> DataFrame:
     """Collapse rows equal in every column (null equals null, NaN equals NaN).
 

@@ -16,6 +16,7 @@ from riskframe.operators import clean as C
 from riskframe.operators import profile as P
 from riskframe.operators import versions as V
 from riskframe.session import new_run_dir, report, write_table
+from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import read_exams, read_requests, table_path
 
 CLEAN_COLUMNS = ["row_id", *S.FEATURES, S.LABEL]
@@ -111,11 +112,19 @@ def preview(spark: SparkSession, data_dir: str) -> DataFrame:
     return P.preview(cleaned(spark, data_dir), 5)
 
 
-def upsert_exam_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge all exam loads into a fresh current-version table and return it."""
-    run = new_run_dir(spark, "exam_versions")
-    empty = spark.createDataFrame([], S.EXAMS)
-    return write_table(V.merge_versions(empty, read_exams(spark, data_dir)), f"{run}/current")
+def exam_versions_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The stored table of current exam versions below ``out_dir``."""
+    return KeyedTable(spark, f"{out_dir}/versions", S.EXAMS, "exam_id")
+
+
+def upsert_exam_versions(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge all exam loads into the current-version table below ``out_dir``, or into a new one, and return it.
+
+    Loads that the table has, or has later ones of, change nothing.
+    """
+    table = exam_versions_table(spark, out_dir or new_run_dir(spark, "exam_versions"))
+    table.merge(read_exams(spark, data_dir), V.current_versions)
+    return table.read()
 
 
 def exam_load_audit(spark: SparkSession, data_dir: str) -> DataFrame:

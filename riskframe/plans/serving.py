@@ -36,20 +36,20 @@ DRIVER_TYPE = T.ArrayType(
 )
 
 
-def first_copies(requests: DataFrame) -> DataFrame:
+def first_copies(requests: DataFrame, *more: Column) -> DataFrame:
     """One row per request_id: its earliest arrival, features as doubles in training order.
 
     ``min_by`` combines map-side, so resends of a hot request collapse in every
-    task before the shuffle.
+    task before the shuffle. ``more`` holds further aggregates over a request's copies.
     """
     cols = ["requested_at", "site", "model_name", *S.FEATURES]
     first = requests.groupBy("request_id").agg(
         F.min("received_at").alias("received_at"),
-        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("received_at")).alias("_r"),
+        F.min_by(F.struct(*[F.col(c) for c in cols]), F.col("received_at")).alias("_r"), *more,
     )
     return first.select(
         "request_id", "_r.requested_at", "received_at", "_r.site", "_r.model_name",
-        *[F.col(f"_r.{f}").cast("double").alias(f) for f in S.FEATURES],
+        *[F.col(f"_r.{f}").cast("double").alias(f) for f in S.FEATURES], *first.columns[3:],
     )
 
 

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import logging
 import uuid
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -34,6 +35,15 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{storage_root(spark)}/{job}/{uuid.uuid4().hex}"
 
 
+def lasting_dir(spark: SparkSession, job: str, *of: object) -> str:
+    """The folder in which ``job`` keeps what later runs, also in other sessions, go on with.
+
+    Spark gives every session a folder of its own below ``spark.checkpoint.dir``; this one lies beside them.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or storage_root(spark)
+    return f"{root.rstrip('/')}/{job}/{sha256(repr(of).encode()).hexdigest()}"
+
+
 def write_table(df: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Write ``df`` as Parquet and return the table read back.
 

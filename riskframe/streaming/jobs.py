@@ -1,13 +1,12 @@
 """Structured Streaming versions of the ingest, upsert, scoring and metrics jobs.
 
-Each stream reads a table folder with an explicit schema and keeps its progress
-in a checkpoint below the shared storage folder. The three jobs that maintain a
-keyed table append every micro-batch to a log partitioned by batch id, written
-with overwrite: a batch replayed after a restart rewrites its own partition, so
-no row is written twice and none is lost. The kept table is the log resolved by
-the same rule as the batch job (latest delivery per file, latest load per exam,
-first arrival per request), so after the whole input has been read it equals
-the batch result.
+Each stream reads a table folder with an explicit schema and keeps its progress in its
+folder, so a later run with the same folder goes on where the last one stopped.
+
+* Exams and exam files are merged into a stored table with every micro-batch, by the rule
+  of the batch job. A batch rewrites only the buckets of the keys that it brings.
+* Requests handled before are known from streaming state, keyed by request. Every batch
+  writes its results into a part of its own, which it replaces if it is run again.
 
 ``run_*`` functions start a query with ``availableNow`` and wait for it, which
 processes everything present and stops; a caller that wants a long-running
@@ -23,9 +22,11 @@ from riskframe import schema as S
 from riskframe.functions.columns import predicted_class, ratio, utc_month_start
 from riskframe.operators import trees as TR
 from riskframe.operators.versions import current_versions
-from riskframe.plans.serving import first_copies, score_requests
-from riskframe.session import new_run_dir, write_table
+from riskframe.plans.cleaning import exam_versions_table
+from riskframe.plans.serving import first_copies, score_requests, stored_ensembles
+from riskframe.session import lasting_dir, new_run_dir, write_table
 from riskframe.sources import exam_files as X
+from riskframe.sources.keyed_table import KeyedTable
 from riskframe.sources.tables import table_path
 
 BATCH = "batch_id"
@@ -57,17 +58,6 @@ def _write_batch(df: DataFrame, log: str, batch_id: int) -> None:
     df.write.mode("overwrite").parquet(f"{log}/{BATCH}={batch_id}")
 
 
-def _read_log(spark: SparkSession, log: str, schema, before: int | None = None) -> DataFrame:
-    """The log so far (optionally only batches before ``before``); empty if none yet."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(log)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path) or not any(s.getPath().getName().startswith(f"{BATCH}=") for s in fs.listStatus(path)):
-        return spark.createDataFrame([], schema).withColumn(BATCH, F.lit(0).cast("int"))
-    df = spark.read.schema(schema).option("basePath", log).parquet(log)
-    return df if before is None else df.where(F.col(BATCH) < before)
-
-
 def _run(query_writer, checkpoint: str, trigger: dict | None) -> None:
     q = query_writer.option("checkpointLocation", checkpoint).trigger(**(trigger or {"availableNow": True})).start()
     q.awaitTermination()
@@ -77,70 +67,68 @@ def _run(query_writer, checkpoint: str, trigger: dict | None) -> None:
 
 # ---------------------------------------------------------------- exam files
 
+def parsed_lines_table(spark: SparkSession, out_dir: str) -> KeyedTable:
+    """The stored lines of each exam file's latest delivery, parsed or not."""
+    schema = X.parse_lines(spark.createDataFrame([], S.EXAM_LINES)).schema
+    return KeyedTable(spark, f"{out_dir}/lines", schema, "file_name")
+
+
 def run_ingest_exam_files(spark: SparkSession, data_dir: str, out_dir: str,
                           trigger: dict | None = None, files_per_batch: int | None = None) -> dict[str, DataFrame]:
-    """Stream exam_lines into a parsed-line log; return the resolved exams and rejects."""
-    log = f"{out_dir}/parsed_log"
+    """Stream exam_lines into a stored table of each file's latest delivery; return its exams and rejects."""
+    table = parsed_lines_table(spark, out_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(X.parse_lines(batch), log, batch_id)
+        table.merge(X.parse_lines(batch), X.latest_deliveries, batch_id)
 
     stream = _read_stream(spark, data_dir, "exam_lines", files_per_batch)
     _run(stream.writeStream.foreachBatch(each), f"{out_dir}/checkpoint", trigger)
-    parsed = spark.read.option("basePath", log).parquet(log).drop(BATCH)
-    kept = X.latest_deliveries(parsed)
-    return {
-        "exams": X.typed_rows(kept),
-        "rejects": X.rejected_rows(kept),
-    }
+    kept = table.read()
+    return {"exams": X.typed_rows(kept), "rejects": X.rejected_rows(kept)}
 
 
 # ---------------------------------------------------------------- exam versions
 
 def run_upsert_exams(spark: SparkSession, data_dir: str, out_dir: str,
                      trigger: dict | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Stream exam loads into a log of per-batch current versions; return the merged table.
-
-    Each batch is reduced to its own current versions before it is written, so
-    the log holds at most one row per exam and batch; the final merge keeps the
-    greatest ``loaded_at`` per exam, whatever the arrival order.
-    """
-    log = f"{out_dir}/versions_log"
+    """Stream exam loads into the stored table of current versions, and return it."""
+    table = exam_versions_table(spark, out_dir)
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        _write_batch(current_versions(batch), log, batch_id)
+        table.merge(batch, current_versions, batch_id)
 
     stream = _read_stream(spark, data_dir, "exams", files_per_batch)
     _run(stream.writeStream.foreachBatch(each), f"{out_dir}/checkpoint", trigger)
-    merged = _read_log(spark, log, S.EXAMS).drop(BATCH)
-    return current_versions(merged).select(*S.EXAMS.fieldNames())
+    return table.read()
 
 
 # ---------------------------------------------------------------- requests
 
+def new_requests(requests: DataFrame) -> DataFrame:
+    """First copies of streamed requests, marked ``new`` in the batch that brings the first one.
+
+    The state holds one row per request. All rows of a batch bear its start time, also if it is
+    run again, so a request is new as long as its first and last time are the same.
+    """
+    timed = requests.withColumn("batch_time", F.current_timestamp())
+    is_new = F.min("batch_time") == F.max("batch_time")
+    return first_copies(timed, is_new.alias("new"))
+
+
 def run_score_requests(spark: SparkSession, data_dir: str, out_dir: str,
                        ensembles: dict[str, TR.TreeEnsemble],
                        trigger: dict | None = None, files_per_batch: int | None = None) -> DataFrame:
-    """Score each request once as it arrives; return every scored or rejected request.
-
-    A batch keeps the first copy of each request it holds and drops requests
-    already handled by earlier batches (an anti-join with the log before this
-    batch), so resends add nothing and a replayed batch reproduces its output.
-    """
-    log = f"{out_dir}/scored_log"
-    probe = score_requests(
-        first_copies(spark.createDataFrame([], S.SCORE_REQUESTS)), ensembles, carry=("received_at",)
-    )
+    """Score each request once as it arrives; return every scored or rejected request."""
+    log = f"{out_dir}/scored"
 
     def each(batch: DataFrame, batch_id: int) -> None:
-        firsts = first_copies(batch)
-        done = _read_log(spark, log, probe.schema, before=batch_id).select("request_id")
-        fresh = firsts.join(done, "request_id", "left_anti")
-        _write_batch(score_requests(fresh, ensembles, carry=("received_at",)), log, batch_id)
+        _write_batch(score_requests(batch.where("new").drop("new"), ensembles, carry=("received_at",)), log, batch_id)
 
-    stream = _read_stream(spark, data_dir, "score_requests", files_per_batch)
-    _run(stream.writeStream.foreachBatch(each), f"{out_dir}/checkpoint", trigger)
-    return _read_log(spark, log, probe.schema).drop(BATCH)
+    stream = new_requests(_read_stream(spark, data_dir, "score_requests", files_per_batch))
+    _run(stream.writeStream.outputMode("update").foreachBatch(each), f"{out_dir}/checkpoint", trigger)
+    none = first_copies(spark.createDataFrame([], S.SCORE_REQUESTS))
+    schema = score_requests(none, ensembles, carry=("received_at",)).schema
+    return spark.read.schema(schema).parquet(log).drop(BATCH) if _is_dir(spark, log) else spark.createDataFrame([], schema)
 
 
 # ---------------------------------------------------------------- metrics
@@ -179,29 +167,31 @@ def run_model_metrics(spark: SparkSession, data_dir: str, out_dir: str,
 
 # ---------------------------------------------------------------- jobs
 
-def stream_ingest_exam_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Ingest exam_lines as a stream; write and return the resolved typed table and quarantine."""
-    run = new_run_dir(spark, "exam_files_stream")
-    out = run_ingest_exam_files(spark, data_dir, run)
+def stream_ingest_exam_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Ingest exam_lines as a stream; write and return the typed table, and write the quarantine.
+
+    Like the other jobs here it goes on where the last run with ``out_dir`` stopped. By default
+    that is one folder for each ``data_dir``; only one run at a time may use it.
+    """
+    out_dir = out_dir or lasting_dir(spark, "exam_files_stream", data_dir)
+    out, run = run_ingest_exam_files(spark, data_dir, out_dir), new_run_dir(spark, "exam_files")
     write_table(out["rejects"], f"{run}/rejects")
     return write_table(out["exams"], f"{run}/exams")
 
 
-def stream_upsert_exams(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "exam_versions_stream")
-    return write_table(run_upsert_exams(spark, data_dir, run), f"{run}/current")
-
+def stream_upsert_exams(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Keep the current version of every exam from a stream of loads."""
+    return run_upsert_exams(spark, data_dir, out_dir or lasting_dir(spark, "exam_versions_stream", data_dir))
 
-def score_requests_stream(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Score requests as a stream, once each; scored and rejected rows are written apart."""
-    from riskframe.plans.serving import stored_ensembles
 
-    run = new_run_dir(spark, "requests_stream")
-    out = run_score_requests(spark, data_dir, run, stored_ensembles(spark, data_dir))
-    write_table(out.where(F.col("status") == "rejected"), f"{run}/rejected")
+def score_requests_stream(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Score requests as a stream, once each; rejected ones are also written apart."""
+    out = run_score_requests(spark, data_dir, out_dir or lasting_dir(spark, "requests_stream", data_dir),
+                             stored_ensembles(spark, data_dir))
+    write_table(out.where(F.col("status") == "rejected"), f"{new_run_dir(spark, 'rejected_requests')}/rejected")
     return out
 
 
-def stream_model_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
-    run = new_run_dir(spark, "model_metrics_stream")
-    return run_model_metrics(spark, data_dir, run)
+def stream_model_metrics(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Running confusion counts of the outside models."""
+    return run_model_metrics(spark, data_dir, out_dir or lasting_dir(spark, "model_metrics_stream", data_dir))
