@@ -203,6 +203,19 @@ def metric_series(comparison: DataFrame, groups: Sequence[str],
     return comparison.unpivot(list(groups), list(metrics), "metric", "score")
 
 
+def best_threshold(scored: DataFrame, groups: Sequence[str], beta: float = 2.0) -> DataFrame:
+    """Per group the score from which on class 1 should be predicted: ``threshold`` and its ``best``, the greatest F-beta.
+
+    Every distinct score is a candidate; of equally good ones the greatest is taken.
+    """
+    reached = _descending_totals(score_counts(scored, groups), groups)
+    positives = scored.groupBy(*groups).agg(F.count_if(F.col("label") == 1).alias("_P"))
+    value = f_beta_of(F.col("tp"), F.col("fp"), F.col("_P") - F.col("tp"), beta)
+    best = reached.join(positives, list(groups)).groupBy(*groups).agg(
+        F.max(F.struct(value.alias("best"), F.col("score").alias("threshold"))).alias("_b"))
+    return best.select(*groups, "_b.threshold", "_b.best")
+
+
 def fold_recalls(scored: DataFrame, groups: Sequence[str], fold: str = "fold") -> DataFrame:
     """Recall per (group, fold), then per group the recalls in fold order and their plain mean."""
     per_fold = confusion_counts(scored, [*groups, fold]).select(

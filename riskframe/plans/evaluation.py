@@ -112,6 +112,22 @@ def score_calibration(spark: SparkSession, data_dir: str) -> DataFrame:
     return M.calibration(_labelled(spark, data_dir), MODEL)
 
 
+def choose_threshold(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per model the threshold of greatest F2 on its cross-validation rows, judged on its held-out rows.
+
+    ``default_f2`` is what the usual threshold of 0.5 gives there.
+    """
+    scored = _labelled(spark, data_dir).where(~F.isnan("score"))
+    chosen = M.best_threshold(scored.where(F.col("fold").isNotNull()), MODEL)
+    held_out = scored.where(F.col("fold").isNull())
+    moved = held_out.join(F.broadcast(chosen), MODEL).withColumn("predicted", (F.col("score") >= F.col("threshold")).cast("int"))
+    counts, usual = M.confusion_counts(moved, MODEL), M.confusion_counts(held_out, MODEL)
+    values = M.counts_metrics(counts)
+    found = counts.select("model_name", *[values[k].alias(k) for k in ("precision", "recall", "f2")])
+    default = usual.select("model_name", M.counts_metrics(usual)["f2"].alias("default_f2"))
+    return chosen.withColumnRenamed("best", "cv_f2").join(found, MODEL, "left").join(default, MODEL, "left")
+
+
 def recalibrate_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every stored score with the outcome rate that its model's scores stand for, their order kept."""
     scores = read_risk_scores(spark, data_dir)
@@ -186,3 +202,25 @@ SELECT model_name, decile, count(*) AS rows, sum(label) AS positives, avg(score)
        avg(label) AS observed_rate
 FROM s GROUP BY model_name, decile
 """
+
+CHOOSE_THRESHOLD_SQL = f"""
+WITH s AS ({LABELLED_SCORES_SQL.replace("score, label,", "score, label, fold,")} AND NOT isnan(score)),
+c AS (SELECT DISTINCT model_name, score AS t FROM s WHERE fold IS NOT NULL),
+f AS (
+    SELECT c.model_name, t, 5.0 * sum(label * (score >= t)::INT) / nullif(4 * sum(label) + sum((score >= t)::INT), 0) AS f2
+    FROM c JOIN s ON s.model_name = c.model_name AND s.fold IS NOT NULL GROUP BY ALL
+),
+b AS (SELECT model_name, t, coalesce(f2, 0.0) AS f2 FROM f
+      QUALIFY row_number() OVER (PARTITION BY model_name ORDER BY coalesce(f2, 0.0) DESC, t DESC) = 1),
+h AS (
+    SELECT b.model_name, count(*) AS n, sum(label) AS p, sum((score >= t)::INT) AS said,
+           sum(label * (score >= t)::INT) AS tp, sum(predicted) AS said_5, sum(label * predicted) AS tp_5
+    FROM b JOIN s ON s.model_name = b.model_name AND s.fold IS NULL GROUP BY ALL
+)
+SELECT b.model_name, b.t AS threshold, b.f2 AS cv_f2,
+       CASE WHEN n > 0 THEN coalesce(tp / nullif(said, 0), 0.0) END AS precision,
+       CASE WHEN n > 0 THEN coalesce(tp / nullif(p, 0), 0.0) END AS recall,
+       CASE WHEN n > 0 THEN coalesce(5.0 * tp / nullif(4 * p + said, 0), 0.0) END AS f2,
+       CASE WHEN n > 0 THEN coalesce(5.0 * tp_5 / nullif(4 * p + said_5, 0), 0.0) END AS default_f2
+FROM b LEFT JOIN h USING (model_name)
+"""

@@ -21,6 +21,7 @@ CASES = [
     ("recall", evaluation.recall, evaluation.RECALL_SQL, ["model_name"]),
     ("roc_auc", evaluation.roc_auc, evaluation.ROC_AUC_SQL, ["model_name"]),
     ("score_calibration", evaluation.score_calibration, evaluation.SCORE_CALIBRATION_SQL, ["model_name", "decile"]),
+    ("choose_threshold", evaluation.choose_threshold, evaluation.CHOOSE_THRESHOLD_SQL, ["model_name"]),
     ("request_table", serving.request_table, serving.REQUEST_TABLE_SQL, ["request_id"]),
     ("validate_requests", serving.validate_requests, serving.VALIDATE_REQUESTS_SQL, ["request_id"]),
     ("fill_request_defaults", serving.fill_request_defaults, serving.FILL_REQUEST_DEFAULTS_SQL, ["request_id"]),
