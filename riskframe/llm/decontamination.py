@@ -318,6 +318,7 @@ def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def drop_leaked_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that hold no benchmark item, with all their columns."""
-    keyed = docs.withColumn("text_key", F.unhex(F.md5("text")))
-    leaked = find_leaks(keyed, read_corpus(spark, data_dir, "benchmark"), "text_key").select("text_key").distinct()
-    return keyed.join(leaked, "text_key", "left_anti").select(*docs.columns)
+    key = F.unhex(F.md5("text"))
+    leaked = find_leaks(docs.select(key.alias("key"), "text"), read_corpus(spark, data_dir, "benchmark"), "key")
+    held = docs.select(F.struct("*").alias("doc"), key.alias("key"))
+    return held.join(leaked.select(F.col("key")).distinct(), "key", "left_anti").select("doc.*")
