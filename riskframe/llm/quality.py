@@ -2,7 +2,8 @@
 
 Two bag-of-n-grams models over hashed features are counted: one on documents
 known to be good, one on the whole corpus. A document's weight is the ratio of
-its likelihoods under the two, and documents are drawn without replacement in
+its likelihoods under the two, for long texts that of an average stretch of them,
+so that length alone never tells against one. Documents are drawn without replacement in
 proportion to their weights, by adding Gumbel noise to the log weights and
 keeping the largest.
 """
@@ -31,9 +32,13 @@ BORROWED = 30
 #: Log weight below which a document counts as not wanted; the sample is as large
 #: as the number of documents above it.
 LEAST_LOG_WEIGHT = -15.0
+#: N-grams by which a text is judged: all count, but a longer text weighs as much as so many average ones of its own.
+JUDGED_NGRAMS = 600
 #: Words kept in a task's cache before it is emptied.
 CACHE_WORDS = 250_000
 
+SEED = 7
+
 _LETTERS, _DIGITS = re.compile(r"[^\W\d_]+"), re.compile(r"\d+")
 
 
@@ -138,12 +143,22 @@ def least_of_largest(keys: DataFrame, k: int, bins: int = 4096) -> float:
     return low
 
 
+def log_weight(ratios: np.ndarray, buckets: np.ndarray) -> float:
+    """Log weight of a text with these n-grams."""
+    return float(ratios[buckets].sum() * min(1.0, JUDGED_NGRAMS / max(len(buckets), 1)))
+
+
+def text_noise(id_col: str, text_col: str, seed: int) -> Column:
+    """Gumbel noise of a row, which stands for its id and text."""
+    return gumbel(id_col, F.xxhash64(text_col), seed=seed)
+
+
 def select_quality(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", text_col: str = "text",
-                   seed: int = 7) -> DataFrame:
+                   seed: int = SEED) -> DataFrame:
     """Mark the documents that importance resampling draws.
 
-    Returns one row per document: the id, ``log_weight``, ``key`` (with the
-    noise) and ``kept``. As many are drawn as have a log weight of
+    Returns one row per document: the id, ``log_weight``, ``noise``, ``key`` (their
+    sum) and ``kept``. As many are drawn as have a log weight of
     ``LEAST_LOG_WEIGHT`` or more. An empty or null text has weight 1 and is kept.
     Rows with the same id and text share their noise, so they are kept or left
     together. Without any good document nothing can be told apart: all weights
@@ -156,19 +171,19 @@ def select_quality(docs: DataFrame, good: DataFrame, id_col: str = "doc_id", tex
     def weigh(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         features = Features()
         for part in slices(batches):
-            weights = [float(ratios[features(t)].sum()) for t in part.column(1).to_pylist()]
+            weights = [log_weight(ratios, features(t)) for t in part.column(1).to_pylist()]
             yield pa.RecordBatch.from_arrays([part.column(0), part.column(2), pa.array(weights, pa.float64())],
                                              ["id", "noise", "log_weight"])
 
     id_type = docs.schema[id_col].dataType.simpleString()
     rows = docs.select(F.col(id_col).alias("id"), F.col(text_col).alias("text"),
-                       gumbel(id_col, F.length(text_col), seed=seed).alias("noise"))
+                       text_noise(id_col, text_col, seed).alias("noise"))
     weighed = write_table(rows.mapInArrow(weigh, f"id {id_type}, noise double, log_weight double"),
                           new_run_dir(docs.sparkSession, "quality-weights"))
     keyed = weighed.withColumn("key", F.col("log_weight") + F.col("noise"))
     drawn = keyed.where(F.col("log_weight") >= LEAST_LOG_WEIGHT).count()
     least = least_of_largest(keyed.select("key"), drawn)
-    return keyed.select(F.col("id").alias(id_col), "log_weight", "key", (F.col("key") >= least).alias("kept"))
+    return keyed.select(F.col("id").alias(id_col), "log_weight", "noise", "key", (F.col("key") >= least).alias("kept"))
 
 
 def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -178,15 +193,18 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """The documents that importance resampling draws, with their weights."""
     chosen = select_quality(read_corpus(spark, data_dir, "documents"), good_documents(spark, data_dir))
-    return chosen.where("kept").drop("kept")
+    return chosen.where("kept").drop("kept", "noise")
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """The documents that resampling draws, with all their columns.
 
-    The weights come back in few bytes a row, so documents are joined to the ids
-    that go, which are the fewer.
+    The weights come back in few bytes a row, so documents are joined to the rows
+    that go, which are the fewer. A row goes only for its own text: others with
+    the same id, or none, stay.
     """
     chosen = select_quality(docs, good_documents(spark, data_dir))
-    rejected = chosen.where(~F.col("kept")).select("doc_id").distinct()
-    return docs.join(rejected, F.equal_null(docs.doc_id, rejected.doc_id), "left_anti")
+    rejected = chosen.where(~F.col("kept")).select(F.struct("doc_id", "noise").alias("row")).distinct()
+    held = docs.select(F.struct("*").alias("doc"),
+                       F.struct("doc_id", text_noise("doc_id", "text", SEED).alias("noise")).alias("row"))
+    return held.join(rejected, F.equal_null(held["row"], rejected["row"]), "left_anti").select("doc.*")
