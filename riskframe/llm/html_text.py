@@ -23,6 +23,8 @@ from riskframe.llm.corpus import read_corpus, slices
 RUN_PAGES, RUN_CHARS = 256, 16_000_000
 #: Pages on which a class must occur to count as template.
 LEAST_PAGES = 3
+#: Share of a run's different pages on which it must occur, so that a repeated story stays content.
+LEAST_SHARE = 0.3
 
 #: Elements that flow within a line of text.
 INLINE = set("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark "
@@ -36,6 +38,8 @@ ASIDE = set("head nav header footer aside form script style noscript template if
 ASIDE_WORDS = set("ad ads advert advertisement advertisements sponsored promo banner cookie cookies consent "
                   "notice notices menu nav navbar navigation breadcrumb breadcrumbs sidebar comment comments "
                   "header footer share sharing social newsletter subscribe popup modal related".split())
+#: First words of names that tell what a part contains or lacks, not what it is, such as ``has-sidebar``.
+LAYOUT_WORDS = set("has have with without no show hide".split())
 #: Elements that an opening tag of the same kind closes.
 CLOSED_BY_SAME = set("p li dt dd tr td th option".split())
 
@@ -96,8 +100,9 @@ class PageParser(HTMLParser):
     @staticmethod
     def is_aside(tag: str, attrs: list[tuple[str, str | None]]) -> bool:
         return tag in ASIDE or tag not in ("html", "body", "article", "main") and any(
-            k in ("class", "id", "role") and v and not ASIDE_WORDS.isdisjoint(_WORDS.findall(v.lower()))
-            for k, v in attrs)
+            words[:1] and words[0] not in LAYOUT_WORDS and not ASIDE_WORDS.isdisjoint(words)
+            for k, v in attrs if k in ("class", "id", "role") and v
+            for words in map(_WORDS.findall, v.lower().split()))
 
 
 def parse_page(html: str | None) -> list[tuple[str, str, bool, bool]]:
@@ -117,7 +122,11 @@ def template_tokens(pages: list[list[tuple[str, str, bool, bool]]]) -> set[tuple
     Tokens are grouped by their occurrence vector. A class is valid if it is on
     enough pages and its tokens come in the same order on each. It nests in the
     template if it always lies in the same gap between tokens of the outer class.
+    Pages with equal texts count as one.
     """
+    pages = list({tuple(text for _, text, _, aside in blocks if text and not aside): blocks
+                  for blocks in pages}.values())
+    least = max(LEAST_PAGES, LEAST_SHARE * len(pages))
     counts: dict[tuple[str, str], dict[int, int]] = defaultdict(dict)
     first: list[dict[tuple[str, str], int]] = []
     for n, blocks in enumerate(pages):
@@ -131,7 +140,7 @@ def template_tokens(pages: list[list[tuple[str, str, bool, bool]]]) -> set[tuple
         first.append(places)
     classes: dict[tuple, list[tuple[str, str]]] = defaultdict(list)
     for token, vector in counts.items():
-        if len(vector) >= LEAST_PAGES:
+        if len(vector) >= least:
             classes[tuple(vector.items())].append(token)
     if not classes:
         return set()

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 
+import numpy as np
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
@@ -33,6 +35,19 @@ def test_page_text_keeps_the_article_only(spark):
     assert html_text.extract_text(df.limit(0)).count() == 0
 
 
+def test_layout_names_and_repeated_stories_keep_their_text(spark):
+    wrapped = [page("w.example", i, f"<div class='content {name}'><article><p>Story {i}</p></article></div>")
+               for i, name in enumerate(("has-sidebar", "no-comments", "with-header"))]
+    wrapped.append(page("w.example", 3, "<article><p>Story 3</p></article><div class='left sidebar'>Links</div>"))
+    repeated = [page("r.example", i, f"<div><p>{'The same story' if i < 3 else f'Story {i}'}</p></div>")
+                for i in range(9)]
+    df = spark.createDataFrame([(i, u, h) for i, (u, h) in enumerate(wrapped + repeated)],
+                               "page_id long, url string, html string")
+    got = [r.text for r in html_text.extract_text(df).orderBy("page_id").collect()]
+    assert got[:4] == [f"Story {i}" for i in range(4)]
+    assert got[4:] == ["The same story"] * 3 + [f"Story {i}" for i in range(3, 9)]
+
+
 def test_quality_keeps_documents_like_the_good_ones(spark):
     # Made-up junk: shouting and symbols between the words.
     good = [(i, f"the river {i % 7} runs by an old mill and the road {i % 5} turns north") for i in range(200)]
@@ -106,3 +121,30 @@ def test_document_jobs_cover_all_documents(spark, odd):
 
 def test_page_job_covers_all_pages(spark, odd):
     assert html_text.page_main_text(spark, odd).count() == spark.read.parquet(f"{odd}/pages.parquet").count()
+
+
+def test_length_alone_never_rejects_a_text():
+    rng = np.random.default_rng(4)
+    ratios = rng.normal(-0.02, 0.1, quality.BUCKETS)
+    buckets = rng.integers(0, quality.BUCKETS, 900)
+    whole = quality.log_weight(ratios, buckets)
+    assert quality.log_weight(ratios, np.tile(buckets, 30)) == pytest.approx(whole)
+    assert whole == pytest.approx(ratios[buckets].mean() * quality.JUDGED_NGRAMS)
+    assert quality.log_weight(ratios, buckets[:60]) == pytest.approx(ratios[buckets[:60]].sum())
+    assert quality.log_weight(ratios, buckets[:0]) == 0
+
+
+def test_a_rejected_text_takes_no_other_row_along(spark, tmp_path):
+    # Invented words: good texts draw on other ones than bad texts, and ids are repeated or null on purpose.
+    rng = np.random.default_rng(6)
+    good = [" ".join(f"good{i}" for i in rng.integers(0, 60, 200)) for _ in range(120)]
+    bad = [" ".join(f"bad{i}" for i in rng.integers(0, 60, 200)) for _ in range(40)]
+    ids = [*range(118), None, None]
+    rows = [(i, t, "x") for i, t in zip(ids, good)] + [(i, t, "y") for i, t in zip([5, None] * 20, bad)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, noise string")
+    spark.createDataFrame([(i, 1) for i in range(10, 100)], "doc_id long, quality int").write.parquet(
+        f"{tmp_path}/labels.parquet")
+    kept = quality.keep_good_documents(spark, docs, str(tmp_path))
+    assert kept.columns == docs.columns
+    assert sorted(r.text for r in kept.collect() if r.noise == "x") == sorted(good)
+    assert kept.where("noise = 'y'").count() < 5
