@@ -166,3 +166,18 @@ def test_booster_equals_exhaustive_search(spark, tmp_path):
     trees = B.fit_boosted(rows, ["f0", "f1"], str(tmp_path / "b"), params=p)
     ens = TR.ensemble_from_nodes(B.node_table(spark, trees, ["f0", "f1"]), ["f0", "f1"], "boosted", 0.0)
     np.testing.assert_allclose(TR.probability(ens, x), 1 / (1 + np.exp(-plain_booster(x, y, w, p))), atol=1e-6)
+
+
+def test_crossed_features_keep_the_sums_of_every_bin():
+    rng = np.random.default_rng(6)
+    x = [np.round(rng.normal(size=5_000), 1), rng.choice([0.0, 1.0, np.nan], 5_000), rng.integers(0, 9, 5_000) * 1.0]
+    thresholds = [sorted(set(c[~np.isnan(c)])) for c in x]
+    g, h = rng.integers(-9, 9, (2, 5_000)) / 8
+    bins = B.Bins(thresholds, 5_000)
+    assert len(bins.groups) < 3
+    sums, at = bins.histogram(bins.find(x), g, h), 0
+    for column, own in zip(x, thresholds):
+        for k in range(len(own) + 1):
+            inside = np.searchsorted(own, column) == k
+            assert sums[:, at].tolist() == [g[inside].sum(), h[inside].sum()]
+            at += 1
