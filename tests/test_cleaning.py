@@ -81,3 +81,13 @@ def test_load_audit_totals(spark, odd):
     ex = exams_pd(odd)
     assert got["rows"].sum() == len(ex)
     assert got["exams"].sum() == ex.groupby(["site", "exam_id"]).ngroups
+
+
+def test_cleaned_rows_are_sorted_out_once_and_read_from_files(spark, sf001):
+    from riskframe.plans import cleaning, preparation
+    from riskframe.session import new_run_dir
+
+    rows = cleaning.cleaned_once(spark, sf001, new_run_dir(spark, "test"), carry=["site"])
+    assert "Exchange" not in rows._jdf.queryExecution().toString()
+    lazy = preparation.cleaned(spark, sf001)
+    assert sorted(rows.drop("site").collect()) == sorted(lazy.collect())
