@@ -72,13 +72,16 @@ def fit_without_each(rows: DataFrame, cols: Sequence[str], group: str, label: st
     def figures(by: np.ndarray, batch: pa.RecordBatch) -> np.ndarray:
         """Loss, slope and curvature of every model at the coefficients ``by``, over some rows."""
         x = np.column_stack([np.ones(batch.num_rows), (matrix(batch, 2) - center) / spread])
+        groups = batch.column(0).dictionary_encode()
         y = batch.column(1).to_numpy(zero_copy_only=False).astype(np.int64)
         w = weights[:, y]
-        unseen = np.array([model_of.get(g, -1) for g in batch.column(0).to_pylist()])
+        own = np.array([model_of.get(g, -1) for g in [*groups.dictionary.to_pylist(), None]])
+        unseen = own[groups.indices.fill_null(-1).to_numpy()]
         w[unseen[unseen >= 0], np.flatnonzero(unseen >= 0)] = 0
         margin = by @ x.T
         p = 1 / (1 + np.exp(-np.clip(margin, -500, 500)))
-        loss = (w * (np.logaddexp(0, margin) - y * margin)).sum(axis=1)
+        log = np.maximum(margin, 0) - np.log(np.maximum(p, 1 - p))  # of 1 + exp(margin)
+        loss = (w * (log - y * margin)).sum(axis=1)
         return np.column_stack([loss, (w * (p - y)) @ x, (w * p * (1 - p)) @ (x[:, upper[0]] * x[:, upper[1]])]).ravel()
 
     data = rows.select(F.col(group).alias("group"), F.col(label).cast("int").alias("label"), *cols)
