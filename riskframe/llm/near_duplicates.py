@@ -5,7 +5,8 @@ ProbMinHash draws a signature whose parts agree with the probability Jaccard
 similarity of two texts. Texts that share a band of their signatures are sorted by
 the parts that follow, so that similar ones lie close together, and neighbours whose
 signatures agree become candidates. Candidates are verified on the whole texts, and
-connected texts form a class.
+connected texts form a class. Texts of one band that were not all held against each
+other, and ended up in different classes, are then compared in full.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, GroupedData, SparkSession
 from pyspark.sql import functions as F
 
 from riskframe.llm.corpus import read_corpus, slices
@@ -27,9 +28,12 @@ SIMILARITY = 0.8
 #: Texts at the similarity threshold share a band with probability 1 - (1 - 0.8^5)^20 = 0.9996.
 BANDS, BAND_PARTS = 20, 5
 PARTS = BANDS * BAND_PARTS
-#: Every text is held against so many sorted neighbours of its group on either side. A group of more texts also
-#: has its texts held against the few that resemble their neighbours most, and sorted by each single part.
+#: At first, every text is held against so many sorted neighbours of its group on either side, and against the few
+#: texts of the group that resemble their neighbours most. This joins most classes; the rest of a larger group follows.
 WINDOW, PIVOTS = 64, 4
+#: Texts of one group, and shingles of theirs, that are compared in full at a time. A larger group is cut, and every
+#: two cuts meet in a task.
+CUT_ROWS, CUT_SHINGLES = 8_192, 4_000_000
 #: Equal parts, of 100, from which two texts are candidates, and from which they are nearly sure to be similar.
 #: A pair at the threshold of similarity has at least the former with probability 0.999998.
 LIKELY, SURE = 60, 92
@@ -205,25 +209,32 @@ def spanning_forest(a: np.ndarray, b: np.ndarray, tree: np.ndarray) -> tuple[np.
         tree = parent[tree]
 
 
-def needed_pairs(a: np.ndarray, b: np.ndarray, equal: np.ndarray, central: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """The candidates to verify: enough to connect what all of them connect, even if some prove wrong.
+def needed_pairs(a: np.ndarray, b: np.ndarray, equal: np.ndarray, central: np.ndarray, keys: np.ndarray,
+                 tree: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The candidates to verify first, and those that may be needed if some of these prove wrong.
 
     A forest of the likeliest pairs comes first. Another one joins the sure
     clusters again through the texts that resemble their neighbours most: where
     many texts resemble one original and not each other, that is the original.
     Ties go by the keys of the texts, so that every group that holds two texts
-    chooses alike.
+    chooses alike. ``tree`` numbers the classes that are known already, by text.
     """
     ties = mixed(keys[a] ^ keys[b])
     likeliest = np.lexsort((ties, -equal))
-    chosen, _ = spanning_forest(a[likeliest], b[likeliest], np.arange(len(keys)))
+    chosen, _ = spanning_forest(a[likeliest], b[likeliest], tree)
     chosen = likeliest[chosen]
     sure = equal >= SURE
-    _, clusters = spanning_forest(a[sure], b[sure], np.arange(len(keys)))
+    _, clusters = spanning_forest(a[sure], b[sure], tree)
     others = np.setdiff1d(np.arange(len(a)), chosen)
     others = others[np.lexsort((ties[others], -np.maximum(central[a], central[b])[others]))]
     more, _ = spanning_forest(a[others], b[others], clusters)
-    return np.concatenate([chosen, others[more]])
+    left = np.delete(others, more)
+    return np.concatenate([chosen, others[more]]), left[clusters[a[left]] != clusters[b[left]]]
+
+
+def named(names: np.ndarray) -> pa.Array:
+    """Keys of texts as an Arrow column."""
+    return pa.array([x.tobytes() for x in names], pa.binary())
 
 
 def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
@@ -238,40 +249,170 @@ def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         yield pa.Table.from_batches(held)
 
 
-def candidates(nodes: DataFrame, width: int) -> DataFrame:
-    """Pairs (a, b) of texts to verify, among those that share ``width`` parts in a row.
+def candidates(nodes: DataFrame) -> DataFrame:
+    """Pairs (a, b) of texts to verify, among those that share a band of their signatures.
 
-    Texts in groups larger than the window also come once with a null ``b``. The
-    sorted rows are dealt out by range, so that a group of any size spreads over
-    tasks. A border between tasks can part two texts in one group; they meet in the others.
+    Texts that were not held against their whole group, or have likely partners
+    beyond these pairs, also come with a null ``b`` and their ``group``. The sorted
+    rows are dealt out by range, so that a group of any size spreads over tasks;
+    the groups at the borders count as not compared.
     """
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        group, marks, names = np.zeros(0, np.int64), np.zeros((PARTS, 0), np.uint8), np.zeros(0, "V16")
+
+        def found(a: np.ndarray, b: np.ndarray, rest: np.ndarray) -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays(
+                [named(names[np.concatenate([a, rest])]), pa.concat_arrays([named(names[b]), pa.nulls(len(rest), pa.binary())]),
+                 pa.concat_arrays([pa.nulls(len(a), pa.int64()), pa.array(group[rest])])], ["a", "b", "group"])
+
+        group, marks, names, border = np.zeros(0, np.int64), np.zeros((PARTS, 0), np.uint8), np.zeros(0, "V16"), None
         for block in blocks(batches):
             met = len(group)
             group = np.concatenate([group, block.column(0).to_numpy()])
             new = np.frombuffer(b"".join(block.column(1).to_pylist()), np.uint8).reshape(-1, PARTS)
             marks = np.concatenate([marks, new.T], axis=1)
             names = np.concatenate([names, np.frombuffer(b"".join(block.column(2).to_pylist()), "V16")])
+            border = group[0] if border is None else border
             a, b, equal, central = neighbouring_pairs(group, marks, met)
-            some = needed_pairs(a, b, equal, central, names.view(np.uint64)[::2])
+            some, left = needed_pairs(a, b, equal, central, names.view(np.uint64)[::2], np.arange(len(group)))
             sizes = np.diff(np.flatnonzero(np.r_[True, group[1:] != group[:-1], True]))
-            crowd = np.flatnonzero(np.repeat(sizes, sizes) > WINDOW)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([x.tobytes() for x in names[np.concatenate([a[some], crowd])]], pa.binary()),
-                 pa.array([x.tobytes() for x in names[b[some]]] + [None] * len(crowd), pa.binary())], ["a", "b"])
+            rest = (np.repeat(sizes, sizes) > WINDOW) | (group == border)
+            rest[a[left]] = rest[b[left]] = True
+            yield found(a[some], b[some], np.flatnonzero(rest))
             group, marks, names = group[-WINDOW:], marks[:, -WINDOW:], names[-WINDOW:]
+        if len(group):
+            none = np.zeros(0, np.int64)
+            yield found(none, none, np.flatnonzero(group == group[-1]))
 
     rows = nodes.where("parts IS NOT NULL").select(
-        "node", "parts", "marks", F.explode(F.sequence(F.lit(0), F.lit(PARTS // width - 1))).alias("n"))
+        "node", "parts", "marks", F.explode(F.sequence(F.lit(0), F.lit(BANDS - 1))).alias("n"))
     rows = rows.select(
-        F.xxhash64("n", F.expr(f"substring(parts, {4 * width} * n + 1, {4 * width})")).alias("group"), "marks", "node",
-        F.expr(f"substring(concat(marks, marks), {width} * (n + 1) + 1, 8)").alias("next"))
+        F.xxhash64("n", F.expr(f"substring(parts, {4 * BAND_PARTS} * n + 1, {4 * BAND_PARTS})")).alias("group"), "marks",
+        "node", F.expr(f"substring(concat(marks, marks), {BAND_PARTS} * (n + 1) + 1, 8)").alias("next"))
     rows = rows.repartitionByRange("group", "next").sortWithinPartitions("group", "next")
-    found = rows.select("group", "marks", "node").mapInArrow(compare, "a binary, b binary")
+    found = rows.select("group", "marks", "node").mapInArrow(compare, "a binary, b binary, group long")
     return found.select(F.when(F.col("b").isNull(), F.col("a")).otherwise(F.greatest("a", "b")).alias("a"),
-                        F.when(F.col("b").isNotNull(), F.least("a", "b")).alias("b")).distinct()
+                        F.when(F.col("b").isNotNull(), F.least("a", "b")).alias("b"), "group").distinct()
+
+
+def by_cuts(rest: DataFrame, roots: DataFrame, texts: DataFrame) -> GroupedData:
+    """The texts of every group that has several classes, dealt out so that any two of a group meet.
+
+    ``rest`` has groups, their texts and the ``share`` of a cut that each takes up; ``roots`` the classes so far.
+    """
+    placed = rest.join(roots, "node", "left").select("group", "node", "share", F.coalesce("root", "node").alias("root"))
+    groups = placed.groupBy("group").agg(F.sum("share").alias("size"), F.min("root").alias("least"), F.max("root").alias("most"))
+    groups = groups.where("least != most").select("group", F.ceil("size").alias("cuts"))
+    rows = placed.join(groups, "group").join(texts.hint("merge"), "node").withColumn(
+        "cut", F.pmod(F.xxhash64("node"), "cuts"))
+    rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("cuts") - 1)))
+    return rows.groupBy("group", F.least("cut", "other").alias("one"), F.greatest("cut", "other").alias("two"))
+
+
+def partners(rows: pa.Table, marks: np.ndarray, tree: np.ndarray) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+    """Each row with the later ones of other classes that are likely similar, and how many parts all later ones share.
+
+    Rows of two cuts are only held against those of the other cut. ``tree`` numbers the classes; it may change meanwhile.
+    """
+    cut = rows["cut"].to_numpy()
+    whole = (cut == cut[0]).all()
+    for i in range(len(cut) - 1):
+        if (tree[i + 1:] != tree[i]).any():
+            equal = (marks[:, i + 1:] == marks[:, i:i + 1]).sum(0, dtype=np.uint8)
+            near = (equal >= LIKELY) & (tree[i + 1:] != tree[i]) & (whole | (cut[i + 1:] != cut[i]))
+            yield i, np.flatnonzero(near) + i + 1, equal
+
+
+def unpacked(rows: pa.Table) -> tuple[pa.Table, np.ndarray, np.ndarray, np.ndarray]:
+    """Rows of one group by class, the largest last; their keys, marks by part, and the numbers of their classes."""
+    root = np.frombuffer(b"".join(rows["root"].to_pylist()), np.uint64).reshape(-1, 2)
+    _, tree, sizes = np.unique(root, axis=0, return_inverse=True, return_counts=True)
+    order = np.lexsort((tree, sizes[tree]))
+    rows = rows.take(pa.array(order)).combine_chunks()
+    marks = np.frombuffer(b"".join(rows["marks"].to_pylist()), np.uint8).reshape(-1, PARTS).T.copy()
+    return rows, np.frombuffer(b"".join(rows["node"].to_pylist()), "V16"), marks, tree[order]
+
+
+def pairs_between_classes(rest: DataFrame, nodes: DataFrame, roots: DataFrame) -> DataFrame:
+    """Pairs (group, a, b) that connect all texts of a group with likely partners in other classes.
+
+    All texts of a group are compared. Every text that has such a partner is in some pair.
+    """
+
+    def compare(rows: pa.Table) -> pa.Table:
+        group, (rows, names, marks, tree) = rows["group"][0], unpacked(rows)
+        alike, pairs = np.zeros(len(names)), [(np.zeros(0, np.int64),) * 3]
+        held = 0
+        keys, none = names.view(np.uint64)[::2], np.arange(len(names))
+
+        def needed() -> tuple[np.ndarray, ...]:
+            a, b, equal = (np.concatenate(column) for column in zip(*pairs))
+            some, _ = needed_pairs(a, b, equal, alike, keys, none)
+            return a[some], b[some], equal[some]
+
+        for i, near, equal in partners(rows, marks, tree):
+            alike[i + 1:] += equal
+            alike[i] += equal.sum(dtype=np.int64)
+            pairs.append((np.full(len(near), i), near, equal[near - i - 1].astype(np.int64)))
+            held += len(near)
+            if held > 100 * CUT_ROWS:
+                pairs, held = [needed()], 0
+        a, b, _ = needed()
+        return pa.table({"group": pa.array([group.as_py()] * len(a), pa.int64()), "a": named(names[a]), "b": named(names[b])})
+
+    rows = by_cuts(rest.withColumn("share", F.lit(1 / CUT_ROWS)), roots, nodes.select("node", "marks"))
+    return rows.applyInArrow(compare, "group long, a binary, b binary").select(
+        "group", F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
+
+
+def most_similar(x: np.ndarray, starts: np.ndarray, ids: np.ndarray, weights: np.ndarray, total: float) -> np.ndarray:
+    """Upper bounds of the probability Jaccard similarity of one text and several, exact for equal weights.
+
+    ``x`` has the one text's weight of every shingle and ``total`` their sum; the others' shingles lie one after another.
+    """
+    own = x[ids]
+    both = own > 0
+    shared_x, shared_y = np.add.reduceat(own, starts), np.add.reduceat(np.where(both, weights, 0), starts)
+    only_x, only_y = total - shared_x, np.add.reduceat(weights, starts) - shared_y
+    of = np.repeat(np.arange(len(starts)), np.diff(np.r_[starts, len(ids)]))[both]
+    u, v = own[both], weights[both]
+    least = only_x[of] / u + only_y[of] / v + np.maximum(shared_x[of] / u, shared_y[of] / v)
+    return np.bincount(of, 1 / least, len(starts))
+
+
+def links_between_classes(rest: DataFrame, nodes: DataFrame, shingles: DataFrame, roots: DataFrame) -> DataFrame:
+    """Links (a, b) that join all classes with similar texts in one group, found by comparing whole texts."""
+
+    def compare(rows: pa.Table) -> pa.Table:
+        rows, names, marks, tree = unpacked(rows)
+        hashes, weights = rows["hashes"].combine_chunks(), rows["weights"].combine_chunks()
+        ends = np.r_[0, np.cumsum(rows["n"].to_numpy())]
+        hashes, weights = hashes.flatten().to_numpy(), weights.flatten().to_numpy().astype(float)
+        every, ids = np.unique(hashes, return_inverse=True)
+        x, links = np.zeros(len(every)), []
+        for i, near, _ in partners(rows, marks, tree):
+            if not len(near):
+                continue
+            own = slice(ends[i], ends[i + 1])
+            x[ids[own]] = weights[own]
+            sizes = ends[near + 1] - ends[near]
+            starts = np.cumsum(sizes) - sizes
+            at = np.arange(sizes.sum()) + np.repeat(ends[near] - starts, sizes)
+            able = most_similar(x, starts, ids[at], weights[at], weights[own].sum()) >= SIMILARITY - 1e-6
+            x[ids[own]] = 0
+            for j in near[able]:
+                other = slice(ends[j], ends[j + 1])
+                if tree[i] != tree[j] and probability_jaccard(
+                        (hashes[own], weights[own]), (hashes[other], weights[other])) >= SIMILARITY:
+                    links.append((i, j))
+                    tree[tree == tree[j]] = tree[i]
+        a, b = np.array(links, np.int64).reshape(-1, 2).T
+        return pa.table({"a": named(names[a]), "b": named(names[b])})
+
+    sized = shingles.withColumn("n", F.size("hashes"))
+    share = F.greatest(F.lit(1 / CUT_ROWS), F.col("n") / CUT_SHINGLES).alias("share")
+    rest = rest.join(sized.select("node", share), "node")
+    return by_cuts(rest, roots, sized.join(nodes.select("node", "marks"), "node")).applyInArrow(compare, "a binary, b binary")
 
 
 def verify_links(pairs: DataFrame, shingles: DataFrame) -> DataFrame:
@@ -343,10 +484,9 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     Returns the id, ``node`` (a key of the exact text), ``root`` (that of the
     class) and ``class_id``, the smallest id in the class. Exact copies are one text from the start, so a
     text that fills a third of the table is sketched often but compared once.
-    Texts are compared with sorted neighbours in each band. Those in groups too
-    large for that, such as texts that share a long passage, are sorted again by
-    every single part of their signatures, where what else they have in common
-    brings them together. Null texts count as empty; texts without words only
+    Texts are compared with sorted neighbours in each band first. Where that leaves
+    out a part of a large group, its texts of different classes are all compared, so
+    no similar pair of a band is lost. Null texts count as empty; texts without words only
     match exact copies. ``class_id`` is null if all ids of the class are.
     """
     run_dir = new_run_dir(docs.sparkSession, "near-duplicates")
@@ -356,16 +496,24 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     nodes = write_table(rows.groupBy("node").agg(
         F.min("id").alias("least"), F.first("parts").alias("parts"), F.first("marks").alias("marks")), f"{run_dir}/nodes")
 
-    banded = write_table(candidates(nodes, BAND_PARTS), f"{run_dir}/banded")
-    crowded = nodes.join(banded.where("b IS NULL").select(F.col("a").alias("node")), "node", "left_semi")
-    single = write_table(candidates(crowded, 1), f"{run_dir}/single")
-    pairs = write_table(banded.union(single).where("b IS NOT NULL").distinct(), f"{run_dir}/pairs")
+    found = write_table(candidates(nodes), f"{run_dir}/candidates")
+    pairs = found.where("b IS NOT NULL").select("a", "b")
+    rest = found.where("b IS NULL").select("group", F.col("a").alias("node"))
 
-    wanted = pairs.select(F.explode(F.array("a", "b")).alias("node")).distinct()
+    wanted = found.select(F.explode(F.array("a", "b")).alias("node")).where("node IS NOT NULL").distinct()
     texts = keyed.join(wanted.hint("merge"), "node", "left_semi").groupBy("node").agg(F.first("text").alias("text"))
     shingles = write_table(text_shingles(texts), f"{run_dir}/shingles")
     links = write_table(verify_links(pairs, shingles), f"{run_dir}/verified")
-    roots = connect(links, run_dir)
+    roots = connect(links, f"{run_dir}/connected")
+    more = write_table(pairs_between_classes(rest, nodes, roots), f"{run_dir}/more-pairs")
+    links = write_table(verify_links(more.select("a", "b").distinct().join(pairs, ["a", "b"], "left_anti"), shingles),
+                        f"{run_dir}/more-verified")
+    if not links.isEmpty():
+        roots = connect(links.union(roots), f"{run_dir}/more-connected")
+    rest = more.select("group", F.col("a").alias("node")).union(more.select("group", "b")).distinct()
+    links = write_table(links_between_classes(rest, nodes, shingles, roots), f"{run_dir}/last-links")
+    if not links.isEmpty():
+        roots = connect(links.union(roots), f"{run_dir}/last-connected")
     with_root = nodes.select("node", "least").join(roots, "node", "left").select(
         "node", "least", F.coalesce("root", "node").alias("root"))
     classes = with_root.groupBy("root").agg(F.min("least").alias("class_id"))

@@ -100,6 +100,36 @@ def test_near_copies_among_texts_that_share_a_long_passage(spark):
     assert {r.doc_id: r.class_id for r in nd.duplicate_classes(df).collect()} == {i: i // 2 * 2 for i in range(600)}
 
 
+def test_no_link_is_lost_among_many_texts_just_below_the_threshold(spark):
+    # Invented words: 300 texts replace 7 to 12 of 600 words, so that most pairs are a little less than similar.
+    rng = random.Random(2)
+    base, texts = [f"s{i}" for i in range(600)], []
+    for _ in range(300):
+        text = list(base)
+        for at in rng.sample(range(5, 595, 5), rng.randint(7, 12)):
+            text[at] = f"w{rng.randrange(10**6)}"
+        texts.append(" ".join(text))
+    s = sets(texts)
+    classes = np.arange(300)
+    for i in range(300):
+        for j in range(i):
+            if classes[i] != classes[j] and nd.probability_jaccard(s[i], s[j]) >= nd.SIMILARITY:
+                classes[np.isin(classes, classes[[i, j]])] = min(classes[i], classes[j])
+    assert 20 < len(set(classes)) < 290
+    df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    assert {r.doc_id: r.class_id for r in nd.duplicate_classes(df).collect()} == dict(enumerate(classes.tolist()))
+
+
+def test_bounds_of_similarity_are_never_too_low():
+    rng = np.random.default_rng(1)
+    one, *others = [(np.sort(rng.choice(60, n, replace=False)), rng.choice([1.0, 1.7, 2.1], n)) for n in (40, 30, 50, 1, 60)]
+    x = np.zeros(60)
+    x[one[0]] = one[1]
+    starts = np.cumsum([0] + [len(h) for h, _ in others[:-1]])
+    bounds = nd.most_similar(x, starts, *(np.concatenate(c) for c in zip(*others)), one[1].sum())
+    assert all(b >= nd.probability_jaccard(one, o) - 1e-12 for b, o in zip(bounds, others))
+
+
 def test_a_forest_joins_what_its_links_join():
     rng = np.random.default_rng(2)
     a, b = rng.integers(0, 80, 60), rng.integers(0, 80, 60)
