@@ -485,8 +485,8 @@ def duplicate_classes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "
     class) and ``class_id``, the smallest id in the class. Exact copies are one text from the start, so a
     text that fills a third of the table is sketched often but compared once.
     Texts are compared with sorted neighbours in each band first. Where that leaves
-    out a part of a large group, its texts of different classes are all compared, so
-    no similar pair of a band is lost. Null texts count as empty; texts without words only
+    out a part of a large group, its texts of different classes are all compared.
+    Null texts count as empty; texts without words only
     match exact copies. ``class_id`` is null if all ids of the class are.
     """
     run_dir = new_run_dir(docs.sparkSession, "near-duplicates")

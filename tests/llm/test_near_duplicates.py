@@ -118,6 +118,7 @@ def test_no_link_is_lost_among_many_texts_just_below_the_threshold(spark):
     assert 20 < len(set(classes)) < 290
     df = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
     assert {r.doc_id: r.class_id for r in nd.duplicate_classes(df).collect()} == dict(enumerate(classes.tolist()))
+    assert {r.doc_id for r in nd.keep_one_of_each_class(spark, df, "").collect()} == set(classes.tolist())
 
 
 def test_bounds_of_similarity_are_never_too_low():
