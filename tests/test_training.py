@@ -91,6 +91,64 @@ def test_forest_round_trip(spark, sf001, tmp_path):
     np.testing.assert_allclose(TR.probability(ens, x), before["score"].values, atol=1e-12)
 
 
+def forest_rows(spark, n=3_000):
+    rng = np.random.default_rng(5)
+    x = rng.integers(-30, 30, (n, 4)) / 10
+    y = (x[:, 0] * x[:, 1] + rng.normal(scale=0.3, size=n) > 0).astype(int)
+    columns = [f"f{i}" for i in range(4)]
+    rows = [(i, *map(float, r), int(t), 1.5 if t else 0.75) for i, (r, t) in enumerate(zip(x, y))]
+    return spark.createDataFrame(rows, f"row_id long, {', '.join(f'{c} double' for c in columns)}, label int, weight double"), columns, x, y
+
+
+def test_forest_trees_are_whole_and_fit_their_samples(spark):
+    from riskframe.operators import forest as FR
+
+    rows, columns, x, y = forest_rows(spark)
+    model = L.fit_forest(rows, columns, trees=6)
+    nodes = FR.node_table(model.pieces, columns).toPandas()
+    ids = rows.selectExpr("xxhash64(row_id) as id").toPandas().id.to_numpy()
+    assert sorted(nodes.tree.unique()) == list(range(6))
+    for tree, own in nodes.groupby("tree"):
+        by = own.set_index("node").sort_index()
+        assert by.index.tolist() == list(range(len(by)))
+        weight = np.where(y == 1, 1.5, 0.75) * FR.times_drawn(ids, 42, tree)
+        reached = {0: np.ones(len(y), bool)}
+        for node, r in by.iterrows():
+            here = reached.pop(node)
+            assert r.cover == pytest.approx(weight[here].sum())
+            if r.feature is None:
+                assert r.value == pytest.approx(weight[here & (y == 1)].sum() / r.cover)
+            else:
+                low = x[:, columns.index(r.feature)] <= r.threshold
+                reached[int(r.left)], reached[int(r.right)] = here & low, here & ~low
+        assert not reached and len(by) > 256  # several pieces
+
+
+def test_forest_of_a_table_too_large_for_a_task_is_the_same(spark, monkeypatch):
+    from riskframe.operators import forest as FR
+
+    rows, columns, x, _ = forest_rows(spark)
+    whole = L.fit_forest(rows, columns, trees=5)
+    monkeypatch.setattr(FR, "TASK_ROWS", 500)
+    monkeypatch.setattr(FR, "SCORED_ROWS", 900)
+    dealt = L.fit_forest(rows.repartition(7), columns, trees=5)
+
+    def leaves(model):
+        nodes = FR.node_table(model.pieces, columns).toPandas().sort_values(["tree", "node"])
+        assert not nodes.duplicated(["tree", "node"]).any()
+        inner = nodes[nodes.feature.notna()]
+        below = sorted([*zip(inner.tree, inner.left), *zip(inner.tree, inner.right)])
+        assert below == [k for k in zip(nodes.tree, nodes.node) if k[1] > 0]
+        return sorted(nodes.drop(columns=["node", "left", "right"]).astype(str).itertuples(index=False, name=None))
+
+    assert leaves(whole) == leaves(dealt)
+    scores = [L.class1_probability(m, rows.repartition(3), columns).toPandas().sort_values("row_id").score.to_numpy()
+              for m in (whole, dealt)]
+    assert (scores[0] == scores[1]).all()
+    ens = TR.ensemble_from_nodes(FR.node_table(dealt.pieces, columns), columns, "forest")
+    np.testing.assert_allclose(TR.probability(ens, x), scores[1], atol=1e-12)
+
+
 def test_rows_train_and_score_on_the_same_side(spark, tmp_path):
     x = np.arange(900) % 300 / 7.0
     rows = [(i, float(v), int(v > 20.0)) for i, v in enumerate(x)]
