@@ -179,9 +179,13 @@ def latent_space(coded: DataFrame, weight: np.ndarray, items: np.ndarray, seed:
                 continue
             norm = np.sqrt(np.bincount(row, weight[word] ** 2))
             w = (weight[word] / norm[row]).astype(np.float32)[:, None]
-            ahead = row_sums(row, w * start[word], int(first[-1]))
+            weighted = start.take(word, axis=0)
+            weighted *= w
+            ahead = row_sums(row, weighted, int(first[-1]))
             order = np.argsort(word, kind="stable")
-            back += row_sums(word[order], (w * ahead[row])[order], words)
+            np.take(ahead, row[order], axis=0, out=weighted, mode="clip")
+            weighted *= w[order]
+            back += row_sums(word[order], weighted, words)
         at = np.flatnonzero(back.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(list(back[at]), pa.list_(pa.float32()))],
                                          ["word", "sums"])
@@ -266,7 +270,7 @@ def search(coded: DataFrame, own: Benchmark, item_type: str) -> DataFrame:
         for part in slices(batches, 256):
             codes = unpack(part.column(1))
             row, word, first = parts_of(codes, weight, HALF)
-            halves = row_sums(row, project[word], int(first[-1]) + 1)
+            halves = row_sums(row, project.take(word, axis=0), int(first[-1]) + 1)
             of = np.repeat(np.arange(len(codes)), np.diff(first))
             passages = halves[:-1].copy()
             joined = np.flatnonzero(of[:-1] == of[1:])
