@@ -149,6 +149,26 @@ def test_forest_of_a_table_too_large_for_a_task_is_the_same(spark, monkeypatch):
     np.testing.assert_allclose(TR.probability(ens, x), scores[1], atol=1e-12)
 
 
+def test_a_saved_forest_replaces_a_larger_one(spark, tmp_path):
+    rows, columns, *_ = forest_rows(spark, 200)
+    path = str(tmp_path / "forest")
+    for trees in (4, 2):
+        L.save_forest(L.fit_forest(rows, columns, trees=trees), path)
+    assert L.load_forest(spark, path).trees == 2
+    assert L.saved_forest_nodes(spark, path, columns).select("tree").distinct().count() == 2
+
+
+def test_a_forest_scores_rows_with_equal_or_no_ids_and_missing_values(spark):
+    rows, columns, *_ = forest_rows(spark, 200)
+    model = L.fit_forest(rows, columns, trees=3)
+    odd = spark.createDataFrame([(1, 0.5, None, 0.1, 0.2), (1, 0.5, None, 0.1, 0.2), (None, 9.0, 9.0, 9.0, 9.0),
+                                 (None, 9.0, None, None, None)], "row_id long, f0 double, f1 double, f2 double, f3 double")
+    found = L.class1_probability(model, odd, columns, keep=("row_id", "f0")).collect()
+    assert sorted((str(r.row_id), r.f0) for r in found) == [("1", 0.5), ("1", 0.5), ("None", 9.0), ("None", 9.0)]
+    assert len({(r.row_id, r.score) for r in found}) == 2  # a missing value counts as above all others
+    assert L.class1_probability(model, odd.where("f0 > 10"), columns).count() == 0
+
+
 def test_rows_train_and_score_on_the_same_side(spark, tmp_path):
     x = np.arange(900) % 300 / 7.0
     rows = [(i, float(v), int(v > 20.0)) for i, v in enumerate(x)]
