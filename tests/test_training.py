@@ -206,6 +206,26 @@ def test_boosters_trained_together_equal_those_trained_alone(spark, tmp_path, mo
     assert (together[0].hits, together[0].positives) == (found[left_out].sum(), left_out.sum())
 
 
+def test_passes_over_large_tables_add_up_one_of_two_children(spark, tmp_path, monkeypatch):
+    rng = np.random.default_rng(9)
+    x = rng.integers(0, 40, (500, 2)).astype(float)
+    rows = spark.createDataFrame([(i, *map(float, r), int(r[0] * r[1] > 300)) for i, r in enumerate(x)],
+                                 "row_id long, f0 double, f1 double, label int")
+    params = B.BoostParams(trees=6, max_depth=3, min_child_hessian=1.0)
+    whole = B.fit_boosted(rows, ["f0", "f1"], str(tmp_path / "whole"), weight=None, params=params)
+    passes, add_up = [], B.histograms
+
+    def recorded(state, latest, asked, *others):
+        passes.append((len(latest), asked[0][1]))
+        return add_up(state, latest, asked, *others)
+
+    monkeypatch.setattr(B, "histograms", recorded)
+    monkeypatch.setattr(B, "LOCAL_ROWS", 0)
+    assert repr(B.fit_boosted(rows, ["f0", "f1"], str(tmp_path / "dealt"), weight=None, params=params)) == repr(whole)
+    assert len(passes) <= 18 and {n for n, _ in passes} == {0, 1, 2, 3}
+    assert all(len(nodes) <= 2 for _, nodes in passes) and any(len(nodes) == 2 for _, nodes in passes)
+
+
 def plain_booster(x, y, w, p):
     """Margins after exhaustive split search over all midpoint-free thresholds, without sampling."""
     margins = np.zeros(len(y))
