@@ -32,6 +32,8 @@ RUN_WORDS = 8
 NEAR, COVERED, ANSWERED = 0.4, 0.7, 0.5
 #: Benchmark items compared at a time, which bounds what each task holds.
 BLOCK_ITEMS = 2000
+#: Passages that are projected at a time.
+AT_ONCE = 256
 
 _WORD = re.compile(r"\w+")
 
@@ -128,13 +130,15 @@ def parts_of(codes: list[np.ndarray], weight: np.ndarray, size: int) -> tuple[np
     return both // len(weight), both % len(weight), first
 
 
-def row_sums(rows: np.ndarray, values: np.ndarray, n: int) -> np.ndarray:
-    """Sum the rows of ``values`` by their (ascending) row number."""
-    out = np.zeros((n, values.shape[1]), values.dtype)
-    if len(rows):
-        starts = np.flatnonzero(np.diff(rows, prepend=-1))
-        out[rows[starts]] = np.add.reduceat(values, starts)
-    return out
+def in_dense_blocks(part: np.ndarray, word: np.ndarray, value: np.ndarray, parts: int,
+                    words: int) -> Iterator[tuple[slice, np.ndarray]]:
+    """The (part, word) matrix a few parts at a time; ``part`` ascends. Dense products take less time than sums of chosen rows."""
+    for start in range(0, parts, AT_ONCE):
+        own = slice(start, min(start + AT_ONCE, parts))
+        low, high = np.searchsorted(part, [own.start, own.stop])
+        block = np.zeros((own.stop - own.start, words), np.float32)
+        block[part[low:high] - start, word[low:high]] = value[low:high]
+        yield own, block
 
 
 def word_weights(coded: DataFrame, words: int) -> np.ndarray:
@@ -178,14 +182,8 @@ def latent_space(coded: DataFrame, weight: np.ndarray, items: np.ndarray, seed:
             if not len(row):
                 continue
             norm = np.sqrt(np.bincount(row, weight[word] ** 2))
-            w = (weight[word] / norm[row]).astype(np.float32)[:, None]
-            weighted = start.take(word, axis=0)
-            weighted *= w
-            ahead = row_sums(row, weighted, int(first[-1]))
-            order = np.argsort(word, kind="stable")
-            np.take(ahead, row[order], axis=0, out=weighted, mode="clip")
-            weighted *= w[order]
-            back += row_sums(word[order], weighted, words)
+            for _, block in in_dense_blocks(row, word, weight[word] / norm[row], int(first[-1]), words):
+                back += block.T @ (block @ start)
         at = np.flatnonzero(back.any(1))
         yield pa.RecordBatch.from_arrays([pa.array(at), pa.array(list(back[at]), pa.list_(pa.float32()))],
                                          ["word", "sums"])
@@ -270,7 +268,9 @@ def search(coded: DataFrame, own: Benchmark, item_type: str) -> DataFrame:
         for part in slices(batches, 256):
             codes = unpack(part.column(1))
             row, word, first = parts_of(codes, weight, HALF)
-            halves = row_sums(row, project.take(word, axis=0), int(first[-1]) + 1)
+            halves = np.zeros((int(first[-1]) + 1, project.shape[1]), np.float32)
+            for own_parts, block in in_dense_blocks(row, word, np.ones(len(word)), int(first[-1]), len(weight)):
+                halves[own_parts] = block @ project
             of = np.repeat(np.arange(len(codes)), np.diff(first))
             passages = halves[:-1].copy()
             joined = np.flatnonzero(of[:-1] == of[1:])

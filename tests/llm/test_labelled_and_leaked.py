@@ -110,3 +110,13 @@ def test_stage_drops_leaked_documents(spark, sf001):
     kept = dc.drop_leaked_documents(spark, docs, sf001)
     assert kept.columns == docs.columns
     assert {r.doc_id for r in kept.collect()} == {r.doc_id for r in docs.collect()} - leaks
+
+
+def test_every_passage_is_in_one_block_of_the_word_matrix():
+    parts, words = 2 * dc.AT_ONCE + 3, 7
+    part, word = np.divmod(np.flatnonzero(np.random.default_rng(4).random(parts * words) < 0.3), words)
+    whole = np.zeros((parts, words), np.float32)
+    whole[part, word] = value = np.arange(len(part)) % 50 + 1
+    blocks = list(dc.in_dense_blocks(part, word, value, parts, words))
+    assert [len(block) for _, block in blocks] == [dc.AT_ONCE, dc.AT_ONCE, 3]
+    assert all((whole[own] == block).all() for own, block in blocks)
