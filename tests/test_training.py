@@ -226,6 +226,15 @@ def test_passes_over_large_tables_add_up_one_of_two_children(spark, tmp_path, mo
     assert all(len(nodes) <= 2 for _, nodes in passes) and any(len(nodes) == 2 for _, nodes in passes)
 
 
+def test_boosters_share_no_passes_over_a_table_that_fits_a_task(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(B, "train_in_passes", None)
+    rows = spark.range(250_000).selectExpr("id AS row_id", "CAST(id % 50 AS double) AS f0", "CAST(id % 50 > 20 AS int) AS label",
+                                           "CAST(id % 5 AS int) AS fold")
+    boosters = [B.Booster(B.BoostParams(trees=2), left_out=fold) for fold in range(3)]
+    found = B.fit_boosters(rows, ["f0"], str(tmp_path / "b"), boosters, weight=None, fold="fold", keep_trees=False)
+    assert [(f.hits, f.positives) for f in found] == [(25_000, 25_000), (30_000, 30_000), (30_000, 30_000)]
+
+
 def plain_booster(x, y, w, p):
     """Margins after exhaustive split search over all midpoint-free thresholds, without sampling."""
     margins = np.zeros(len(y))
